@@ -37,22 +37,26 @@ def fill_forward_backward(df: DataFrame, keys: Sequence[str], pos: str, value: s
     return _drop_neighbours(d)
 
 
-def fill_rolling_mean(df: DataFrame, keys: Sequence[str], pos: str, value: str,
+def fill_rolling_mean(df: DataFrame, keys: Sequence[str], pos: str, value: str | Sequence[str],
                       rows: int = 4, out: str | None = None,
                       bucket_rows: int = GRID_BUCKET_ROWS) -> DataFrame:
     """A null takes the mean of the known values among itself and the
     ``rows - 1`` preceding rows; fills never feed later fills.
 
-    ``pos`` must be a dense 0-based row number per series.
+    ``pos`` must be a dense 0-based row number per series. Several value
+    columns share one halo exchange and one sort.
     """
-    out = out or value
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out or value] if isinstance(value, str) else values
     width = rows - 1
     d = with_halo(df, pos, width, bucket_rows)
     w = (Window.partitionBy(*keys, "_hb").orderBy(F.col(pos))
          .rowsBetween(-width, Window.currentRow))
-    d = d.withColumn("_roll", F.avg(F.col(value)).over(w)).where(~F.col("_halo"))
-    return (d.withColumn(out, F.coalesce(F.col(value), F.col("_roll")))
-            .drop("_roll", "_hb", "_halo"))
+    rolled = {f"_roll{i}": F.avg(F.col(v)).over(w) for i, v in enumerate(values)}
+    d = d.withColumns(rolled).where(~F.col("_halo"))
+    d = d.withColumns({o: F.coalesce(F.col(v), F.col(f"_roll{i}"))
+                       for i, (v, o) in enumerate(zip(values, outs))})
+    return d.drop(*rolled.keys(), "_hb", "_halo")
 
 
 def interpolate_linear(df: DataFrame, keys: Sequence[str], pos: str, value: str,

@@ -1,0 +1,19 @@
+"""Join helpers.
+
+``bounded_broadcast`` broadcasts a dimension only after counting it: beyond
+``max_rows`` the join falls back to a shuffle join, so a dimension that grows
+with the data never overflows executor memory.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DIMENSION_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
+    if dim.count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
