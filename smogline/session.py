@@ -48,6 +48,14 @@ def build_session(master: str | None = None, app_name: str = "smogline",
     return spark
 
 
+def local_session(cores: int = 8, shuffle_partitions: int | None = None,
+                  driver_memory: str = "16g", app_name: str = "smogline-local") -> SparkSession:
+    """A single-machine session for tests and benchmarks (driver = executor)."""
+    return build_session(f"local[{cores}]", app_name=app_name,
+                         shuffle_partitions=shuffle_partitions or cores,
+                         extra={"spark.driver.memory": driver_memory})
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
