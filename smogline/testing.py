@@ -61,10 +61,23 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row: tuple):
+    return tuple((v is None, repr(_norm(v, 4)) if not isinstance(v, str) else v) for v in row)
+
+
 def assert_same_rows(left: tuple[list[str], list], right: tuple[list[str], list],
                      digits: int = 9, ignore_columns: Iterable[str] = ()) -> None:
     """Equal as multisets of rows, matching columns by name; floats compared to
-    ``digits`` significant digits."""
+    ``digits`` significant digits, and where rounding lands on a digit boundary,
+    pairwise after sorting with a relative tolerance of ``10**-digits``."""
     lnames, lrows = left
     rnames, rrows = right
     skip = set(ignore_columns)
@@ -76,9 +89,16 @@ def assert_same_rows(left: tuple[list[str], list], right: tuple[list[str], list]
     ri = [rnames.index(c) for c in cols]
     lc = Counter(tuple(_norm(r[i], digits) for i in li) for r in lrows)
     rc = Counter(tuple(_norm(r[i], digits) for i in ri) for r in rrows)
-    if lc != rc:
-        only_l = list((lc - rc).elements())[:5]
-        only_r = list((rc - lc).elements())[:5]
-        raise AssertionError(
-            f"rows differ ({sum(lc.values())} vs {sum(rc.values())}); columns {cols}\n"
-            f"only left: {only_l}\nonly right: {only_r}")
+    if lc == rc:
+        return
+    if len(lrows) == len(rrows):
+        full = 17
+        ls = sorted((tuple(_norm(r[i], full) for i in li) for r in lrows), key=_sort_key)
+        rs = sorted((tuple(_norm(r[i], full) for i in ri) for r in rrows), key=_sort_key)
+        if all(_close(a, b, 10.0 ** -digits) for a, b in zip(ls, rs)):
+            return
+    only_l = list((lc - rc).elements())[:5]
+    only_r = list((rc - lc).elements())[:5]
+    raise AssertionError(
+        f"rows differ ({sum(lc.values())} vs {sum(rc.values())}); columns {cols}\n"
+        f"only left: {only_l}\nonly right: {only_r}")
