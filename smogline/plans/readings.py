@@ -15,6 +15,7 @@ from ..functions.timecols import add_hours, floor_hour
 from ..operators import fill, outliers, profile
 from ..operators.grid import hourly_grid
 from ..operators.ordered import with_known_neighbours
+from ..session import scratch_path
 from ..sources import readings as src
 from ..sources import tables
 
@@ -309,3 +310,24 @@ def station_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return counts.join(dim, "monitor_code", "left") \
         .select("monitor_code", "alias", "latitude", "longitude", "readings")
 
+
+
+def merge_into_store(spark: SparkSession, raw: DataFrame, root: str,
+                     cutoff=None) -> src.ReadingsStore:
+    """Build the stored table from deliveries before ``cutoff``, then upsert the rest.
+
+    ``cutoff`` is a ``loaded_at`` instant; by default the latest one within 2022.
+    """
+    cutoff = src.default_cutoff(raw) if cutoff is None else cutoff
+    before, after = src.split_by_cutoff(raw, cutoff)
+    store = src.ReadingsStore(spark, root)
+    store.merge_batch(before, "existing")
+    store.merge_batch(after, f"loaded-from-{str(cutoff).replace(' ', 'T')}")
+    return store
+
+
+def readings_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The current table after upserting the newest deliveries into a stored one."""
+    store = merge_into_store(spark, tables.pm_readings(spark, folder),
+                             scratch_path(spark, "readings_store"))
+    return store.current()
