@@ -88,6 +88,21 @@ def _stored_rows(states: DataFrame) -> DataFrame:
             .withColumn("month", F.month("observed_at")))
 
 
+def touched_months(rows: DataFrame) -> list[tuple[int, int]]:
+    """Distinct (year, month) of observation times: at most a few per batch."""
+    return [(r["y"], r["m"]) for r in rows.where(F.col("observed_at").isNotNull()).select(
+        F.year("observed_at").alias("y"), F.month("observed_at").alias("m"))
+        .distinct().collect()]
+
+
+def month_filter(months: list[tuple[int, int]]) -> Column:
+    """A partition filter on the ``year``/``month`` columns of a stored table."""
+    wanted = F.lit(False)
+    for y, m in months:
+        wanted = wanted | ((F.col("year") == y) & (F.col("month") == m))
+    return wanted
+
+
 class ReadingsStore:
     """The current readings table on shared storage, kept up to date by upserts.
 
@@ -131,15 +146,11 @@ class ReadingsStore:
         (quarantined_readings(raw).write.mode("overwrite")
          .parquet(f"{self.quarantine_path}/batch={batch}"))
         state = _batch_state(raw).persist()
-        months = [(r["y"], r["m"]) for r in state.select(
-            F.year("observed_at").alias("y"), F.month("observed_at").alias("m"))
-            .distinct().collect()]
+        months = touched_months(state)
         if months:
             if self._exists(self.current_path):
-                wanted = F.lit(False)
-                for y, m in months:
-                    wanted = wanted | ((F.col("year") == y) & (F.col("month") == m))
-                existing = (self.spark.read.parquet(self.current_path).where(wanted)
+                existing = (self.spark.read.parquet(self.current_path)
+                            .where(month_filter(months))
                             .select(*KEY, F.struct("pm10", "pm25", "loaded_at",
                                                    "delivery_seq").alias("cur"), "seqs"))
                 states = existing.unionByName(state)
