@@ -152,3 +152,11 @@ nested AS (
 SELECT request_id, case_pos, case_id,
        row_number() OVER (ORDER BY request_id, case_pos) - 1 AS seq, forecast
 FROM nested"""
+
+# Prediction documents read back: one row per case, 0-based position within its request.
+FORECAST_JSON_SINK_SQL = """
+SELECT request_id,
+       CAST(row_number() OVER (PARTITION BY request_id ORDER BY case_pos) - 1 AS INTEGER)
+         AS position,
+       case_id, forecast
+FROM (""" + NEST_FORECASTS_SQL + ") n"
