@@ -26,12 +26,15 @@ DEFAULT_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "smogline",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Return a session configured for the library's jobs.
 
     On a cluster, leave ``master`` unset and let the launcher decide; the
     shuffle partition count should then be sized so that one partition of the
     largest shuffle fits in executor memory (roughly input bytes / 128 MB).
+    ``checkpoint_dir`` names the folder shared by driver and executors; it is
+    used only where ``spark.checkpoint.dir`` is unset.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -44,36 +47,38 @@ def build_session(master: str | None = None, app_name: str = "smogline",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    ensure_checkpoint_dir(spark)
+    if checkpoint_dir:
+        ensure_checkpoint_dir(spark, checkpoint_dir)
     return spark
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  driver_memory: str = "16g", app_name: str = "smogline-local") -> SparkSession:
+                  driver_memory: str = "16g", app_name: str = "smogline-local",
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A single-machine session for tests and benchmarks (driver = executor)."""
     return build_session(f"local[{cores}]", app_name=app_name,
                          shuffle_partitions=shuffle_partitions or cores,
-                         extra={"spark.driver.memory": driver_memory})
+                         extra={"spark.driver.memory": driver_memory},
+                         checkpoint_dir=checkpoint_dir)
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """Return the shared checkpoint folder, naming ``fallback`` only if none is set.
 
-    The cluster's setting always wins. Only when it is unset (a local session
-    in tests) is ``fallback`` installed, so jobs never silently write lineage
-    checkpoints to a machine-local folder on a cluster.
+    ``spark.checkpoint.dir`` wins, then a folder given earlier to
+    ``setCheckpointDir``. A session with neither must say where shared files go:
+    on a cluster a machine-local default would lose them.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not current:
-        if fallback is None:
-            raise RuntimeError("spark.checkpoint.dir is not set; pass a shared folder")
-        current = fallback
-        spark.conf.set("spark.checkpoint.dir", current)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(current)
-    return current
+    context = spark.sparkContext
+    configured = context.getConf().get("spark.checkpoint.dir", None)
+    active = context.getCheckpointDir()
+    if active is None:
+        folder = configured or fallback
+        if not folder:
+            raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir or pass a shared folder")
+        context.setCheckpointDir(folder)
+        active = context.getCheckpointDir()
+    return configured or active
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
