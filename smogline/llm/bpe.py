@@ -23,7 +23,7 @@ from smogline.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words whose ids a task keeps at hand; it starts anew when there are more.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 300_000
 #: Characters of text whose new words are merged together.
 BATCH_CHARS = 2_000_000
 NO_RANK = np.iinfo(np.int32).max

@@ -25,13 +25,13 @@ from .tables import stored
 #: Documents that the frequencies are learnt from at most.
 TRAINING_DOCUMENTS = 20_000
 #: Words kept per language, the most frequent first, and n-grams per language and length.
-VOCABULARY = 50_000
+VOCABULARY = 20_000
 LONGEST_GRAM = 4
 #: Weight of the evidence after each step back.
 BACKOFF = 0.4
 UNKNOWN = "und"
 #: Words whose evidence a task keeps at hand; it starts anew when there are more.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 words_of = re.compile(r"[^\W\d_]+").findall
 
@@ -51,7 +51,8 @@ class LanguageModel:
     frequencies: list[np.ndarray]
 
     def __post_init__(self):
-        self.cache: dict[str, np.ndarray] = {}
+        self.cached_rows: dict[str, int] = {}
+        self.cached: np.ndarray | None = None
 
     def evidence(self, word: str) -> np.ndarray:
         """Centred log frequency of a word in each language."""
@@ -65,21 +66,28 @@ class LanguageModel:
                 return weight * table[known].mean(axis=0)
         return np.zeros(len(self.languages))
 
+    def rows_of(self, words: list[str]) -> np.ndarray:
+        """Rows of ``cached`` that hold the evidence of each word."""
+        new = set(words) - self.cached_rows.keys()
+        if self.cached is None or len(self.cached_rows) + len(new) > len(self.cached):
+            self.cached_rows, new = {}, set(words)
+            self.cached = np.zeros((max(CACHED_WORDS, len(new)), len(self.languages)))
+        for word in new:
+            row = self.cached_rows[word] = len(self.cached_rows)
+            self.cached[row] = self.evidence(word)
+        return np.fromiter(map(self.cached_rows.__getitem__, words), np.int64, len(words))
+
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its share of the probability; ``und`` and 0 without a letter."""
-        words = Counter(words_of((text or "").lower()))
+        words = words_of((text or "").lower())
         if not words or not self.languages:
             return UNKNOWN, 0.0
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
         total = np.zeros(len(self.languages))
-        for word, count in words.items():
-            if (own := self.cache.get(word)) is None:
-                own = self.cache[word] = self.evidence(word)
-            total += count * own
+        for at in range(0, len(words), 100_000):  # bounded scratch for very long texts
+            rows = self.rows_of(words[at:at + 100_000])
+            total += self.cached[rows].sum(axis=0)
         total -= total.max()
-        best = int(total.argmax())
-        return self.languages[best], float(1 / np.exp(np.maximum(total, -700)).sum())
+        return self.languages[int(total.argmax())], float(1 / np.exp(np.maximum(total, -700)).sum())
 
 
 def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS, vocabulary: int = VOCABULARY) -> LanguageModel:

@@ -26,7 +26,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LOOKAHEAD = 2
 LEAF_PIECES = 64
 #: Pre-tokens whose counts a task keeps at hand; it starts anew when there are more.
-CACHED_PIECES = 800_000
+CACHED_PIECES = 400_000
 
 TREE_TYPE = "chars array<int>, tokens array<int>"
 
