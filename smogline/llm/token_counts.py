@@ -43,7 +43,7 @@ class PieceCounter:
 
     def counts(self, pieces: list[str]) -> np.ndarray:
         known = self.known
-        new = set(pieces) - known.keys()
+        new = {p for p in set(pieces) if p not in known}
         if len(known) + len(new) > CACHED_PIECES:
             known.clear()
             new = set(pieces)
