@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -54,27 +55,35 @@ class LanguageModel:
         self.cached_rows: dict[str, int] = {}
         self.cached: np.ndarray | None = None
 
-    def evidence(self, word: str) -> np.ndarray:
-        """Centred log frequency of a word in each language."""
-        if (row := self.rows[0].get(word)) is not None:
-            return self.frequencies[0][row]
-        weight = 1.0
+    def evidence(self, words: list[str]) -> np.ndarray:
+        """Centred log frequency in each language, a row per word."""
+        known = np.fromiter((self.rows[0].get(w, -1) for w in words), np.int64, len(words))
+        found = np.zeros((len(words), len(self.languages)))
+        found[known >= 0] = self.frequencies[0][known[known >= 0]]
+        left, weight = np.flatnonzero(known < 0).tolist(), 1.0
         for size, rows, table in zip(range(LONGEST_GRAM, 0, -1), self.rows[1:], self.frequencies[1:]):
             weight *= BACKOFF
-            known = [rows[g] for g in grams(word, size) if g in rows]
-            if known:
-                return weight * table[known].mean(axis=0)
-        return np.zeros(len(self.languages))
+            runs = [[rows[g] for g in grams(words[i], size) if g in rows] for i in left]
+            backed = [i for i, run in zip(left, runs) if run]
+            if backed:
+                sizes = np.fromiter(map(len, filter(None, runs)), np.int64, len(backed))
+                sums = np.add.reduceat(table[list(chain.from_iterable(runs))], np.cumsum(sizes) - sizes, axis=0)
+                found[backed] = weight * sums / sizes[:, None]
+            left = [i for i, run in zip(left, runs) if not run]
+            if not left:
+                break
+        return found
 
     def rows_of(self, words: list[str]) -> np.ndarray:
         """Rows of ``cached`` that hold the evidence of each word."""
-        new = set(words) - self.cached_rows.keys()
+        new = {w for w in set(words) if w not in self.cached_rows}
         if self.cached is None or len(self.cached_rows) + len(new) > len(self.cached):
             self.cached_rows, new = {}, set(words)
             self.cached = np.zeros((max(CACHED_WORDS, len(new)), len(self.languages)))
-        for word in new:
-            row = self.cached_rows[word] = len(self.cached_rows)
-            self.cached[row] = self.evidence(word)
+        if new:
+            first, new = len(self.cached_rows), list(new)
+            self.cached[first:first + len(new)] = self.evidence(new)
+            self.cached_rows.update(zip(new, range(first, first + len(new))))
         return np.fromiter(map(self.cached_rows.__getitem__, words), np.int64, len(words))
 
     def predict(self, text: str | None) -> tuple[str, float]:
