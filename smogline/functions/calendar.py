@@ -44,11 +44,3 @@ def season_columns(ts: Column | str) -> dict[str, Column]:
         "hour_dummy": (heating & hour.isin(*RUSH_HOURS)).cast("int"),
         "day_dummy": hour.between(DAY_START, DAY_END).cast("int"),
     }
-
-
-def with_calendar(df, ts: str, hour_name: str = "hour"):
-    return df.withColumns(calendar_columns(ts, hour_name))
-
-
-def with_season_flags(df, ts: str):
-    return df.withColumns(season_columns(ts))

@@ -26,11 +26,6 @@ def floor_hour(ts: Column | str) -> Column:
                                 F.lit(0), F.lit(0))
 
 
-def epoch_hours(ts: Column | str) -> Column:
-    """Whole hours since 1970-01-01 (floored), as a long."""
-    return F.timestamp_diff("HOUR", epoch(), col_of(ts))
-
-
 def epoch_micros(ts: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", epoch(), col_of(ts))
 

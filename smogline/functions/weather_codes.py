@@ -98,5 +98,6 @@ def sentinel_free(c: Column | str, match: str = "substring") -> Column:
         return F.when(~c.contains(MARKER_SUBSTRING), c)
     if match != "field":
         raise ValueError("match must be 'substring' or 'field'")
-    marked = c.isin(*MISSING_MARKERS) | part(c, 0).rlike(NINES) | part(c, 3).rlike(NINES)
+    # Most fields have no part 3, which must not count as a marker.
+    marked = c.isin(*MISSING_MARKERS) | part(c, 0).rlike(NINES) | F.coalesce(part(c, 3).rlike(NINES), F.lit(False))
     return F.when(~marked, c)

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import calendar_columns, season_columns
 from ..operators import profile
-from ..operators.joins import bounded_broadcast
 from ..operators.select import dense_codes
 from ..sources import tables
 from ..sources import weather as ws
+from ..sources.workbooks import workbook_readings
 from . import readings as rplans
 from . import weather as wplans
+from .workbooks import combined_hourly
 
 WEATHER_FEATURES = ["wind_dir", "wind_speed", "temperature", "sea_level_pressure",
                     "cloud_amount"]
@@ -35,7 +36,7 @@ def monitor_stations(monitors: DataFrame) -> DataFrame:
 
 def pair_with_weather(repaired: DataFrame, monitors: DataFrame, decoded: DataFrame) -> DataFrame:
     """Inner join on the monitor's weather station and the exact hour."""
-    r = repaired.join(bounded_broadcast(monitor_stations(monitors)), "monitor_code")
+    r = repaired.join(monitor_stations(monitors), "monitor_code")
     d = decoded.select("station", F.col("ts").alias("hour"), "report_type", *WEATHER_FEATURES)
     return r.join(d, ["station", "hour"]).select(
         "monitor_code", "hour", "pm10", "station", "report_type", *WEATHER_FEATURES)
@@ -53,8 +54,8 @@ def build_model_frame(pairs: DataFrame, monitors: DataFrame, codes: DataFrame) -
     agg = hourly.groupBy("monitor_code", "hour").agg(
         F.max("pm10").alias("label"), *(F.avg(c).alias(c) for c in WEATHER_FEATURES))
     dim = monitors.select("monitor_code", "latitude", "longitude")
-    d = (agg.join(bounded_broadcast(dim), "monitor_code", "left")
-         .join(bounded_broadcast(codes), "monitor_code", "left"))
+    d = (agg.join(dim, "monitor_code", "left")
+         .join(codes, "monitor_code", "left"))
     cal = calendar_columns("hour", hour_name="hour_of_day")
     d = d.withColumns(cal).withColumns(season_columns("hour"))
     features = F.array(*(F.col(c).cast("double") for c in FEATURES))
@@ -98,26 +99,25 @@ def model_frame(spark: SparkSession, folder: str) -> DataFrame:
     return build_model_frame(_pairs(spark, folder), tables.monitors(spark, folder), codes)
 
 
-def training_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Repaired readings joined with cleaned hourly weather, per monitor and hour.
+def training_frame(hourly: DataFrame, reports: DataFrame, monitors: DataFrame, codes: DataFrame) -> DataFrame:
+    """One complete row per monitor and hour: the repaired label beside its 18 features.
 
-    Weather comes from the imputed station table, so hours without a report
-    still get values; columns that imputation could not complete are absent.
+    Weather comes from the imputed station table, so hours without a report have
+    values too. Monitors without a weather station or coordinates have no rows.
     """
-    repaired = rplans.clean_readings(spark, folder)
-    weather = wplans.clean_hourly_weather(
-        ws.accepted_reports(tables.weather_reports(spark, folder)))
-    weather_cols = [c for c in WEATHER_FEATURES if c in weather.columns]
-    w = weather.select("station", F.col("ts").alias("hour"), *weather_cols)
-    monitors = tables.monitors(spark, folder)
-    codes = monitor_codes(tables.pm_readings(spark, folder))
-    r = (repaired.join(bounded_broadcast(monitor_stations(monitors)), "monitor_code")
-         .join(w, ["station", "hour"]))
-    dim = monitors.select("monitor_code", "latitude", "longitude")
-    r = r.join(bounded_broadcast(dim), "monitor_code", "left") \
-        .join(bounded_broadcast(codes), "monitor_code", "left")
-    r = r.withColumns(calendar_columns("hour", hour_name="hour_of_day")) \
-        .withColumns(season_columns("hour"))
-    cols = [c for c in FEATURES if c in r.columns]
-    return r.select("monitor_code", "hour", F.col("pm10").alias("label"), *cols)
+    weather = wplans.clean_hourly_weather(reports, required=WEATHER_FEATURES).select(
+        "station", F.col("ts").alias("hour"), *WEATHER_FEATURES)
+    rows = (rplans.repair_series(rplans.hour_grid(hourly)).join(monitor_stations(monitors), "monitor_code")
+            .join(weather, ["station", "hour"])
+            .join(monitors.select("monitor_code", "latitude", "longitude"), "monitor_code")
+            .join(codes, "monitor_code"))
+    rows = rows.withColumns(calendar_columns("hour", hour_name="hour_of_day")).withColumns(season_columns("hour"))
+    return rows.select("monitor_code", "hour", F.col("pm10").alias("label"), *FEATURES).dropna()
+
 
+def training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Repaired feed and workbook readings with cleaned weather, per monitor and hour."""
+    feed = rplans.readings_hourly(spark, folder)
+    hourly = combined_hourly(workbook_readings(spark, folder), feed)
+    return training_frame(hourly, ws.accepted_reports(tables.weather_reports(spark, folder)),
+                          tables.monitors(spark, folder), monitor_codes(hourly))

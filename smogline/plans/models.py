@@ -22,8 +22,8 @@ SPLIT_SEED = 42
 VALIDATION_SEED = 2025
 KNN_K = 5
 SWEEP_MAX_K = 20
-# Boosting budget of the registered jobs; the library defaults are
-# gbt.MAX_ROUNDS and gbt.PATIENCE.
+# Rounds that the jobs train for, so that one ends within minutes: every round is
+# several Spark jobs. Callers with more time pass gbt.MAX_ROUNDS and gbt.PATIENCE.
 JOB_ROUNDS = 40
 JOB_PATIENCE = 10
 SEQUENCE_PASSES = 30
@@ -40,6 +40,7 @@ def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Every feature and the label standardized by mean and population deviation."""
     mf = frame(spark, folder)
     scaler = ColumnScaler.fit(mf, "standard", N_FEATURES)
+    scaler.save(spark, scratch_path(spark, "standard_scaler"))
     return scaler.apply(mf).select("monitor_code", "hour", "features", "label")
 
 
@@ -47,6 +48,7 @@ def minmax_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Every feature and the label scaled to the unit interval."""
     mf = frame(spark, folder)
     scaler = ColumnScaler.fit(mf, "minmax", N_FEATURES)
+    scaler.save(spark, scratch_path(spark, "minmax_scaler"))
     return scaler.apply(mf).select("monitor_code", "hour", "features", "label")
 
 
@@ -101,8 +103,9 @@ def write_tabular_sets(spark: SparkSession, sets: DataFrame, scaler: ColumnScale
 
 
 def tabular_training_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """Scaled train and test rows for tabular models."""
-    sets, _ = tabular_sets(frame(spark, folder))
+    """Scaled train and test rows for tabular models, also written as CSV with their scaler."""
+    sets, scaler = tabular_sets(frame(spark, folder))
+    write_tabular_sets(spark, sets, scaler, scratch_path(spark, "tabular_sets"))
     return sets.select("split", "features", "target")
 
 
@@ -170,18 +173,17 @@ def sweep_inputs(mf: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def knn_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation MSE and R^2 for k = 1..20, best k marked."""
+    """Validation MSE and R^2 for k = 1..20, best k marked; the pool and that k are saved as the model."""
     pool, val = sweep_inputs(frame(spark, folder))
-    return knn.knn_sweep(pool, val, SWEEP_MAX_K)
+    sweep = knn.knn_sweep(pool, val, SWEEP_MAX_K)
+    save_knn_model(pool, sweep, scratch_path(spark, "knn"))
+    return sweep
 
 
-def save_knn_model(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def save_knn_model(pool: DataFrame, sweep: DataFrame, out: str) -> None:
     """Keep the neighbour pool and the chosen k as the model."""
-    pool, val = sweep_inputs(frame(spark, folder))
-    sweep = knn.knn_sweep(pool, val, SWEEP_MAX_K)
-    pool.write.mode("overwrite").parquet(f"{out}/pool")
-    sweep.where("best").select("k").write.mode("overwrite").parquet(f"{out}/k")
-    return spark.read.parquet(f"{out}/k")
+    pool.write.parquet(f"{out}/pool")
+    sweep.where("best").select("k").write.parquet(f"{out}/k")
 
 
 def best_by_metric(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,7 +210,9 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def actual_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
     """The first 100 test rows in time order beside their kNN predictions."""
-    rows = top_rows(knn_regress(spark, folder), [F.col("hour"), F.col("monitor_code")], 100)
+    train, test = knn_inputs(frame(spark, folder))
+    first = top_rows(test, [F.col("hour"), F.col("monitor_code")], 100)
+    rows = knn.knn_regress(train, first, KNN_K)
     w = Window.orderBy("hour", "monitor_code")
     # At most 100 rows: numbering them in one partition is bounded by the limit.
     return rows.select(F.row_number().over(w).alias("_i"), "monitor_code", "hour", "label",
@@ -322,7 +326,8 @@ def prepare_training_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Raw tables to stored tabular CSVs, scalers and sequence windows; returns
     the row count of every written part, read back from storage."""
     out = scratch_path(spark, "training_sets")
-    mf = frame(spark, folder)
+    values = F.array(*(F.col(c).cast("double") for c in features.FEATURES)).alias("features")
+    mf = features.training_table(spark, folder).select("monitor_code", "hour", values, "label").checkpoint()
     sets, scaler = tabular_sets(mf)
     write_tabular_sets(spark, sets, scaler, f"{out}/tabular")
     windows, mm = sequence_sets(mf)

@@ -20,6 +20,11 @@ from ..sources import readings as src
 from ..sources import tables
 
 SERIES = ["monitor_code"]
+#: Daily mean PM10 in ug/m3 that may be exceeded on so many days a year.
+DAILY_LIMIT = 50.0
+DAYS_ALLOWED = 35
+#: A mean must exceed the limit by more than rounding.
+LIMIT_TOLERANCE = 1e-6
 
 
 # ---------------------------------------------------------------- DataFrame steps
@@ -153,8 +158,13 @@ def _grid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def readings_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Current readings: one value per monitor and time, corrections applied."""
-    return _current(spark, folder)
+    """Current readings: one value per monitor and time, corrections applied.
+
+    Written as a store of their own, with the rejected deliveries beside them.
+    """
+    raw = tables.pm_readings(spark, folder)
+    store = src.ingest_readings(spark, raw, scratch_path(spark, "readings"))
+    return store.current() if store.stored() is not None else src.current_readings(raw)
 
 
 def readings_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,6 +178,22 @@ def readings_hourly(spark: SparkSession, folder: str) -> DataFrame:
                                          "n_values")
 
 
+def daily_exceedances(hourly: DataFrame, limit: float = DAILY_LIMIT, allowance: int = DAYS_ALLOWED) -> DataFrame:
+    """Days per monitor and year whose mean PM10 exceeds ``limit``, and whether there are too many."""
+    day = hourly.where("pm10 is not null").groupBy("monitor_code", F.to_date("hour").alias("day")).agg(
+        F.avg("pm10").alias("mean"), F.count(F.lit(1)).alias("hours"))
+    return day.groupBy("monitor_code", F.year("day").alias("year")).agg(
+        F.count(F.lit(1)).alias("days"), F.sum("hours").alias("hours"),
+        F.count_if(F.col("mean") > limit + LIMIT_TOLERANCE).alias("exceedance_days"),
+        F.avg("mean").alias("annual_mean"), F.max("mean").alias("max_daily_mean")).withColumn(
+        "over_allowance", F.col("exceedance_days") > allowance)
+
+
+def exceedance_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Days above the daily PM10 limit per monitor and year."""
+    return daily_exceedances(_hourly(spark, folder))
+
+
 def monitor_hour_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Each monitor's complete hourly grid with explicit gap rows."""
     return _grid(spark, folder).select("monitor_code", "hour", "pm10", "present", "gap_hours")
@@ -178,14 +204,13 @@ def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
     return repair_series(_grid(spark, folder))
 
 
-def write_clean_readings(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Write the repaired series and return the before/after outlier report."""
-    repaired = repair_series(_grid(spark, folder))
-    repaired.write.mode("overwrite").parquet(f"{out}/clean_readings")
-    stored = spark.read.parquet(f"{out}/clean_readings")
-    report = outlier_report(stored)
-    report.write.mode("overwrite").parquet(f"{out}/outlier_report")
-    return spark.read.parquet(f"{out}/outlier_report")
+def stored_clean_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Repaired hourly PM10, written with its before/after outlier report and read back."""
+    out = scratch_path(spark, "clean_readings")
+    clean_readings(spark, folder).write.parquet(f"{out}/series")
+    series = spark.read.parquet(f"{out}/series")
+    outlier_report(series).write.parquet(f"{out}/outlier_report")
+    return series
 
 
 def fill_forward_backward(spark: SparkSession, folder: str) -> DataFrame:

@@ -264,3 +264,15 @@ SELECT c.monitor_code,
        nullif(lower(regexp_replace(m.short_name, '^\\s+|\\s+$', '', 'g')), '') AS alias,
        m.latitude, m.longitude, c.readings
 FROM c LEFT JOIN monitors m USING (monitor_code)"""
+
+EXCEEDANCE_REPORT_SQL = f"""
+WITH hourly AS ({HOURLY_READINGS_SQL}),
+days AS (
+  SELECT monitor_code, CAST(hour AS DATE) AS day, avg(pm10) AS mean, count(*) AS hours
+  FROM hourly WHERE pm10 IS NOT NULL GROUP BY ALL
+)
+SELECT monitor_code, year(day) AS year, count(*) AS days, sum(hours) AS hours,
+       count(*) FILTER (WHERE mean > 50.000001) AS exceedance_days, avg(mean) AS annual_mean,
+       max(mean) AS max_daily_mean, count(*) FILTER (WHERE mean > 50.000001) > 35 AS over_allowance
+FROM days GROUP BY monitor_code, year(day)
+"""

@@ -19,10 +19,12 @@ from ..functions.timecols import add_hours, hours_between
 from ..operators import fill, profile
 from ..operators.grid import hourly_grid
 from ..operators.select import dense_codes, global_index
+from ..session import scratch_path
 from ..sources import tables
 from ..sources import weather as ws
 
 GRID_REPORT_COLUMNS = ["report_type", "wnd", "cig", "vis", "tmp", "dew", "slp", "ga1"]
+HOURLY_REPORT_TYPE = "FM-15"
 DECODED = ["wind_dir", "wind_speed", "temperature", "sea_level_pressure", "dew_point",
            "cloud_amount", "ceiling", "visibility"]
 
@@ -105,20 +107,31 @@ def dedupe_reports(raw: DataFrame) -> DataFrame:
     return g.select("STATION", "DATE", "REPORT_TYPE", "WND", "TMP", "SLP", "REM", "copies")
 
 
+def one_report_per_hour(accepted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each station's report of a clock hour: a regular hourly one if there is any, then the earliest."""
+    report = F.struct(*columns)
+    order = F.struct(F.col("report_type") != HOURLY_REPORT_TYPE, F.col("ts"), report)
+    hour = F.date_trunc("hour", "ts").cast("timestamp_ntz")
+    return accepted.groupBy("station", hour.alias("hour")).agg(F.min_by(report, order).alias("r")).select(
+        "station", F.col("hour").alias("ts"), "r.*")
+
+
 def clean_hourly_weather(accepted: DataFrame, match: str = "field",
                          required: Sequence[str] = ()) -> DataFrame:
     """Raw reports to a complete, imputed hourly table per weather station.
 
-    Steps: hourly grid from each station's first report; marker cells nulled
+    Steps: one report per station and clock hour, on a grid without gaps; marker cells nulled
     (``field`` match by default, ``substring`` to reproduce the original
     notebook); packed groups imputed as text by (station, ISO week, hour)
     mode *before* decoding; decoded values imputed by (station, year, week,
     hour) then (station, day of year, hour) means, then by the mean of the
-    last four grid rows; columns that still hold nulls are dropped (failing
-    for a required one); calendar parts and season flags added.
+    last four grid rows, then of the station, then of all stations. A column
+    without a single value is dropped (failing for a required one); calendar
+    parts and season flags are added.
     """
     packed = ["wnd", "cig", "vis", "tmp", "dew", "slp", "ga1"]
-    grid = station_grid(accepted, ["report_type", *packed])
+    columns = ["report_type", *packed]
+    grid = station_grid(one_report_per_hour(accepted, columns), columns)
     cleaned = grid.select("station", "ts", "pos", "report_type",
                           *(wc.sentinel_free(F.col(c), match).alias(c) for c in packed))
     d = cleaned.withColumns({"_w": F.weekofyear("ts"), "_h": F.hour("ts"), "_y": F.year("ts"),
@@ -133,7 +146,10 @@ def clean_hourly_weather(accepted: DataFrame, match: str = "field",
     d = d.withColumns({k: F.coalesce(F.col(k), F.avg(k).over(l2)) for k in DECODED})
     d = d.select("station", "ts", "pos", *DECODED)
     d = fill.fill_rolling_mean(d, ["station"], "pos", DECODED)
-    d = d.persist()
+    means = d.groupBy("station").agg(*(F.avg(k).alias(f"_{k}") for k in DECODED)).persist()
+    overall = means.agg(*(F.avg(f"_{k}").alias(k) for k in DECODED)).first()
+    d = d.join(means, "station").select("station", "ts", *(
+        F.coalesce(k, f"_{k}", F.lit(overall[k]).cast("double")).alias(k) for k in DECODED))
     completeness = profile.column_completeness(d.select(*DECODED))
     profile.required_columns_kept(completeness, required)
     kept = [r["column"] for r in completeness.where("kept").collect()]
@@ -149,7 +165,8 @@ def _accepted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted report rows with lower-case columns and parsed ``ts``."""
+    """Accepted report rows with lower-case columns and parsed ``ts``; the rejected ones are written aside."""
+    weather_rejects(spark, folder).write.parquet(scratch_path(spark, "weather_rejects"))
     return _accepted(spark, folder)
 
 
@@ -158,6 +175,12 @@ def weather_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return ws.rejected_reports(tables.weather_reports(spark, folder))
 
 
+def select_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """The numeric columns of the accepted reports."""
+    accepted = _accepted(spark, folder)
+    return accepted.select(*profile.numeric_columns(accepted))
+
+
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Missing cells per column of the raw reports."""
     return profile.null_counts(tables.weather_reports(spark, folder))

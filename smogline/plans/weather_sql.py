@@ -115,3 +115,5 @@ SELECT a.station, a.ts, """ + ", ".join(f"coalesce(a.{c}, m_{c}.m) AS {c}" for c
 FROM acc a """ + " ".join(
     f"LEFT JOIN m_{c} ON m_{c}.station = a.station AND m_{c}.w = a.w AND m_{c}.h = a.h"
     for c in _GROUPS)
+
+SELECT_NUMERIC_SQL = f"SELECT source, latitude, longitude, elevation FROM ({WEATHER_LOAD_SQL})"

@@ -14,7 +14,7 @@ even when one monitor holds a large share of all rows.
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,12 +95,7 @@ def touched_months(rows: DataFrame) -> list[tuple[int, int]]:
         .distinct().collect()]
 
 
-def month_filter(months: list[tuple[int, int]]) -> Column:
-    """A partition filter on the ``year``/``month`` columns of a stored table."""
-    wanted = F.lit(False)
-    for y, m in months:
-        wanted = wanted | ((F.col("year") == y) & (F.col("month") == m))
-    return wanted
+BATCH_SCHEMA = "batch string, number int, version string, year int, month int"
 
 
 class ReadingsStore:
@@ -108,11 +103,13 @@ class ReadingsStore:
 
     Layout under ``root``:
 
-    * ``current/year=Y/month=M`` - the table, partitioned by observation year
-      (and month, so an upsert rewrites only the months a batch touches);
-      each row also stores the sorted set of delivery ids it has absorbed;
+    * ``current/version=V/year=Y/month=M`` - the table by observation month; an
+      upsert writes the months that a batch touches as a new version and leaves
+      the old one as it is. Each row also stores the sorted set of delivery ids
+      it has absorbed;
     * ``quarantine/batch=ID`` - rejected rows of each batch;
-    * ``batches/batch=ID`` - one marker per merged batch.
+    * ``batches/ID`` - the version and months of each merged batch. This
+      record is written last: until it is there, readers see the old version.
 
     A merge is idempotent: re-merging a batch (for example after a crash
     between the table write and the marker) leaves the table unchanged,
@@ -133,11 +130,28 @@ class ReadingsStore:
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(jpath)
 
+    def _batches(self) -> DataFrame | None:
+        return self.spark.read.schema(BATCH_SCHEMA).option("recursiveFileLookup", True).parquet(self.batches_path) if self._exists(self.batches_path) else None
+
     def merged_batches(self) -> set[str]:
-        if not self._exists(self.batches_path):
-            return set()
-        rows = self.spark.read.parquet(self.batches_path).select("batch").distinct().collect()
-        return {str(r["batch"]) for r in rows}
+        batches = self._batches()
+        return set() if batches is None else {r.batch for r in batches.select("batch").distinct().collect()}
+
+    def stored(self, months: list[tuple[int, int]] | None = None) -> DataFrame | None:
+        """The stored rows in their latest version, of some months or all; None before the first."""
+        batches = self._batches()
+        if batches is None:
+            return None
+        latest = batches.where("month is not null").groupBy("year", "month").agg(
+            F.max_by("version", "number").alias("version")).collect()  # one row per month
+        parts = [r for r in latest if months is None or (r.year, r.month) in set(months)]
+        if not latest:
+            return None
+        wanted = F.lit(False)
+        for r in parts:
+            wanted = wanted | ((F.col("version") == r.version) & (F.col("year") == r.year) & (F.col("month") == r.month))
+        return self.spark.read.option("basePath", self.current_path).parquet(
+            *sorted({f"{self.current_path}/version={r.version}" for r in latest})).where(wanted)
 
     def merge_batch(self, raw: DataFrame, batch: str) -> bool:
         """Upsert one delivery batch; returns False when it was merged before."""
@@ -147,27 +161,25 @@ class ReadingsStore:
          .parquet(f"{self.quarantine_path}/batch={batch}"))
         state = _batch_state(raw).persist()
         months = touched_months(state)
+        version = f"v{uuid.uuid4().hex}"
         if months:
-            if self._exists(self.current_path):
-                existing = (self.spark.read.parquet(self.current_path)
-                            .where(month_filter(months))
-                            .select(*KEY, F.struct("pm10", "pm25", "loaded_at",
-                                                   "delivery_seq").alias("cur"), "seqs"))
-                states = existing.unionByName(state)
-            else:
-                states = state
-            # Cut the lineage back to the table folder before overwriting parts of it.
-            merged = _stored_rows(_merge_states(states)).checkpoint(eager=True)
-            (merged.repartition("year", "month").write
-             .option("partitionOverwriteMode", "dynamic").mode("overwrite")
-             .partitionBy("year", "month").parquet(self.current_path))
+            states, existing = state, self.stored(months)
+            if existing is not None:
+                states = existing.select(*KEY, F.struct("pm10", "pm25", "loaded_at", "delivery_seq").alias("cur"),
+                                         "seqs").unionByName(state)
+            merged = _stored_rows(_merge_states(states))
+            # Balanced by size: a month with many rows is written by several tasks.
+            (merged.hint("rebalance", "year", "month").write.partitionBy("year", "month")
+             .parquet(f"{self.current_path}/version={version}"))
         state.unpersist()
-        (self.spark.createDataFrame([(batch,)], "batch string").write.mode("overwrite")
-         .parquet(f"{self.batches_path}/batch={batch}"))
+        number = len(self.merged_batches())
+        rows = [(batch, number, version, y, m) for y, m in months or [(None, None)]]
+        (self.spark.createDataFrame(rows, BATCH_SCHEMA).coalesce(1).write.mode("overwrite")
+         .parquet(f"{self.batches_path}/{uuid.uuid5(uuid.NAMESPACE_URL, batch).hex}"))
         return True
 
     def current(self) -> DataFrame:
-        return self.spark.read.parquet(self.current_path).select(*CURRENT_COLUMNS)
+        return self.stored().select(*CURRENT_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         q = self.spark.read.parquet(self.quarantine_path)
@@ -188,14 +200,12 @@ def ingest_readings(spark: SparkSession, raw: DataFrame, root: str,
 
 
 def default_cutoff(raw: DataFrame) -> Column:
-    """The latest ``loaded_at`` within 2022, the default split of a replayed delivery."""
-    return raw.where(F.year("loaded_at") == 2022).agg(F.max("loaded_at")).first()[0]
+    """The latest ``loaded_at`` within 2022, or at all, the default split of a replayed delivery."""
+    latest = F.max(F.when(F.year("loaded_at") == 2022, F.col("loaded_at")))
+    return raw.agg(F.coalesce(latest, F.max("loaded_at"))).first()[0]
 
 
 def split_by_cutoff(raw: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    return raw.where(F.col("loaded_at") < cut), raw.where(F.col("loaded_at") >= cut)
-
-
-def store_root(base: str, name: str) -> str:
-    return os.path.join(base, name)
+    early = F.coalesce(F.col("loaded_at") < cut, F.lit(False))
+    return raw.where(early), raw.where(~early)

@@ -38,14 +38,17 @@ CASE_TYPE = T.StructType([
 # One request document as delivered: {"cases": [...]}.
 REQUEST_DOCUMENT_SCHEMA = T.StructType([T.StructField("cases", T.ArrayType(CASE_TYPE))])
 
+# Where a further document of a file starts.
+DOCUMENT_START = r'\n(?=\s*\{\s*"cases"\s*:)'
+
 # Start times: yyyy-MM-dd, optionally 'T' or one space and HH:mm, HH:mm:ss or
 # HH:mm:ss.f{1,6}, then optionally 'Z' or a signed HH:mm offset.
 START_TIME = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}"
-              r"(?::[0-9]{2}(?:\.[0-9]{1,6})?)?))?(Z|[+-][0-9]{2}:[0-9]{2})?$")
+              r"(?::[0-9]{2}(?:\.[0-9]{1,6})?)?))?(Z|[+-][0-9]{2}:[0-9]{2})?\z")
 # History times: yyyy-MM-dd, optionally 'T' or one space and HH:mm:ss with
-# optional fraction digits, then optionally 'Z' or a signed HH:mm offset.
+# optional fraction digits (those after the sixth are cut off on parsing), then optionally 'Z' or a signed HH:mm offset.
 RECORD_TIME = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}"
-               r"(?:\.[0-9]{1,6})?))?(Z|[+-][0-9]{2}:[0-9]{2})?$")
+               r"(?:\.[0-9]+)?))?(Z|[+-][0-9]{2}:[0-9]{2})?\z")
 
 MISSING_TARGET = "missing_target"
 INVALID_START_TIME = "invalid_start_time"
@@ -57,16 +60,23 @@ def wall_clock(text: Column, pattern: str) -> Column:
     """Written wall-clock time of ``text`` matching ``pattern``; zone suffix
     ignored, a bare date meaning midnight; null if it names no real instant."""
     date = F.regexp_extract(text, pattern, 1)
-    time = F.regexp_extract(text, pattern, 2)
+    time = F.regexp_replace(F.regexp_extract(text, pattern, 2), r"(\.[0-9]{6})[0-9]+", "$1")
     stamp = F.when(time == "", date).otherwise(F.concat_ws(" ", date, time))
     return F.when(text.rlike(pattern), stamp.try_cast("timestamp_ntz"))
 
 
 def read_request_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read request documents ``{"cases": [...]}`` (one per line, or one per
-    file with ``multiLine``) into one row per case, keeping positions."""
-    docs = (spark.read.schema(REQUEST_DOCUMENT_SCHEMA).json(path)
-            .withColumn("request_id", F.input_file_name()))
+    """Read request documents ``{"cases": [...]}`` into one row per case, keeping positions.
+
+    A file holds one document, indented or not, or several that each start on a
+    line of their own. ``request_id`` is the file's path and the document's number
+    in it. A document that cannot be read, or has no ``cases``, fails the run.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file"), F.posexplode(F.split("value", DOCUMENT_START)).alias("number", "text"))
+    parsed = F.from_json("text", REQUEST_DOCUMENT_SCHEMA, {"mode": "FAILFAST"})["cases"]
+    docs = files.select(F.concat_ws("#", "file", "number").alias("request_id"), F.coalesce(
+        parsed, F.raise_error(F.concat(F.lit("no forecast cases in "), "file")).cast(T.ArrayType(CASE_TYPE))).alias("cases"))
     return docs.select("request_id", F.posexplode("cases").alias("case_pos", "c")) \
         .select("request_id", "case_pos", "c.*")
 

@@ -8,6 +8,8 @@ is exactly ``yyyy-MM-ddTHH:mm:ss`` and names a real date and time.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +26,7 @@ REPORT_SCHEMA = T.StructType([
     T.StructField(c, T.DoubleType() if c in NUMERIC_COLUMNS else T.StringType(), True)
     for c in REPORT_COLUMNS])
 
-ISO_SECONDS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ISO_SECONDS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 UNREADABLE_DATE = "unreadable_date"
 
 
@@ -72,9 +74,8 @@ def read_report_csv(spark: SparkSession, paths: str | list[str],
     """Read report CSV files with a header and a declared schema.
 
     Text fields are double-quoted with quotes doubled inside; an empty quoted
-    field is empty text and an empty unquoted field is null. Headers are
-    matched to the schema by name, so yearly files whose columns are ordered
-    differently still line up.
+    field is empty text and an empty unquoted field is null. The files must all
+    have the schema's columns in its order; ``load_reports`` takes others.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     return (spark.read.schema(schema)
@@ -87,6 +88,18 @@ def read_report_csv(spark: SparkSession, paths: str | list[str],
 
 def load_reports(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
     """Load yearly report files (missing years skipped, none found fails):
-    returns (accepted rows, rejected rows)."""
-    raw = read_report_csv(spark, require_files(spark, paths))
+    returns (accepted rows, rejected rows).
+
+    Columns go by their header, whatever their order in a file; one that a file
+    lacks is null there.
+    """
+    parts = []
+    for path in require_files(spark, paths):
+        header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+        fields = {f.name: f for f in REPORT_SCHEMA.fields}
+        parts.append(read_report_csv(spark, path, T.StructType(
+            [fields.get(c, T.StructField(c, T.StringType())) for c in header])))
+    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    raw = raw.select(*(F.col(c) if c in raw.columns else F.lit(None).cast(REPORT_SCHEMA[c].dataType).alias(c)
+                       for c in REPORT_COLUMNS))
     return accepted_reports(raw), rejected_reports(raw)

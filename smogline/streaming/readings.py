@@ -16,14 +16,14 @@ are rewritten.
 
 from __future__ import annotations
 
-import functools
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..plans.readings import hourly_readings
-from ..sources.readings import ReadingsStore, month_filter, touched_months
+from ..sources.readings import ReadingsStore, touched_months
 
 HOURLY_COLUMNS = ["monitor_code", "hour", "pm10", "n_readings", "n_values"]
 
@@ -47,8 +47,7 @@ class HourlyTable:
     def refresh(self, store: ReadingsStore, months: list[tuple[int, int]]) -> None:
         if not months:
             return
-        current = self.spark.read.parquet(store.current_path).where(month_filter(months))
-        hourly = (hourly_readings(current)
+        hourly = (hourly_readings(store.stored(months))
                   .withColumn("year", F.year("hour")).withColumn("month", F.month("hour")))
         (hourly.repartition("year", "month").write
          .option("partitionOverwriteMode", "dynamic").mode("overwrite")
@@ -61,14 +60,16 @@ class HourlyTable:
 class UpsertBatches:
     """``foreachBatch`` sink: upsert into the store, then refresh touched hours."""
 
-    def __init__(self, store: ReadingsStore, hourly: HourlyTable | None = None):
+    def __init__(self, store: ReadingsStore, stream: str, hourly: HourlyTable | None = None):
+        """``stream`` tells this stream's batches from those of others, whose numbers start at 0 too."""
         self.store = store
+        self.stream = stream
         self.hourly = hourly
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            self.store.merge_batch(batch, f"stream-{batch_id}")
+            self.store.merge_batch(batch, f"stream-{self.stream}-{batch_id}")
             if self.hourly is not None:
                 # Recomputed even when the upsert was skipped as a replay, so a
                 # stop between the two writes cannot leave stale hours behind.
@@ -85,7 +86,7 @@ def run_upsert_stream(spark: SparkSession, source: str, schema: StructType, root
     store = ReadingsStore(spark, root)
     hourly = HourlyTable(spark, root) if with_hourly else None
     query = (delivery_stream(spark, source, schema, max_files_per_trigger)
-             .writeStream.foreachBatch(UpsertBatches(store, hourly))
+             .writeStream.foreachBatch(UpsertBatches(store, uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex, hourly))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -102,9 +103,9 @@ HOUR_STATE_SCHEMA = ("observed_us array<bigint>, version_us array<bigint>, "
 HOUR_US = 3_600_000_000
 
 
-def _finalize_hour(lateness_ms, key, batches, state):
+def _finalize_hour(key, batches, state):
     """Collect one monitor-hour's deliveries until the watermark passes the
-    hour's end plus the lateness bound, then emit the mean of current values.
+    hour's end, then emit the mean of current values.
 
     State keeps, per observation time, the delivery with the greatest
     ``(loaded_at, delivery_seq)``, so corrections within the bound replace
@@ -126,7 +127,7 @@ def _finalize_hour(lateness_ms, key, batches, state):
                             "n_readings": [len(latest)], "n_values": [len(values)]})
         return
     hour_us = int(pd.Timestamp(hour).value // 1000)
-    deadline_ms = (hour_us + HOUR_US) // 1000 + lateness_ms
+    deadline_ms = (hour_us + HOUR_US) // 1000
     if deadline_ms <= state.getCurrentWatermarkMs():
         # The hour is final (or being finalized in this batch): too late.
         return
@@ -152,7 +153,6 @@ def finalized_hours(deliveries: DataFrame, lateness: str = "6 hours") -> DataFra
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    finalize = functools.partial(_finalize_hour, _interval_ms(lateness))
     # Watermarks need a zoned timestamp; the session zone is UTC, so the cast
     # keeps the wall-clock value.
     rows = (deliveries.where(F.col("observed_at").isNotNull())
@@ -164,16 +164,10 @@ def finalized_hours(deliveries: DataFrame, lateness: str = "6 hours") -> DataFra
                     F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded_us"),
                     "delivery_seq", F.nanvl("pm10", F.lit(None).cast("double")).alias("pm10")))
     return (rows.groupBy("monitor_code", "hour")
-            .applyInPandasWithState(finalize, FINAL_HOUR_SCHEMA, HOUR_STATE_SCHEMA,
+            .applyInPandasWithState(_finalize_hour, FINAL_HOUR_SCHEMA, HOUR_STATE_SCHEMA,
                                     "append", GroupStateTimeout.EventTimeTimeout))
 
 
-def _interval_ms(text: str) -> int:
-    amount, unit = text.split()
-    per = {"second": 1_000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
-    return int(float(amount) * per[unit.rstrip("s")])
-
-
 def run_finalized_hours(spark: SparkSession, source: str, schema: StructType, out: str,
                         checkpoint: str, lateness: str = "6 hours",
                         max_files_per_trigger: int | None = None) -> DataFrame:

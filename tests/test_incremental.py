@@ -3,6 +3,7 @@ reload, merging a batch twice changes nothing, and batch order does not matter."
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from smogline.plans.readings import merge_into_store
@@ -39,3 +40,21 @@ def test_merge_twice_and_in_any_order(spark, small, scratch):
     want = _rows(current_readings(raw))
     assert_same_rows(_rows(forward.current()), want)
     assert_same_rows(_rows(backward.current()), want)
+
+
+def test_a_stopped_merge_leaves_the_stored_table(spark, small, scratch, monkeypatch):
+    raw = pm_readings(spark, small)
+    first, second = raw.randomSplit([1.0, 1.0], seed=7)
+    store = ReadingsStore(spark, os.path.join(scratch, "store"))
+    store.merge_batch(first, "first")
+    before = _rows(store.current())
+    # Stop after the new version is written but before the batch is recorded.
+    merged = store.merged_batches
+    answers = iter([merged()])
+    monkeypatch.setattr(store, "merged_batches", lambda: next(answers))
+    with pytest.raises(StopIteration):
+        store.merge_batch(second, "second")
+    monkeypatch.undo()
+    assert_same_rows(_rows(store.current()), before)
+    assert store.merge_batch(second, "second")
+    assert_same_rows(_rows(store.current()), _rows(current_readings(raw)))
