@@ -26,6 +26,10 @@ REPORT_SCHEMA = T.StructType([
     T.StructField(c, T.DoubleType() if c in NUMERIC_COLUMNS else T.StringType(), True)
     for c in REPORT_COLUMNS])
 
+#: How report files are written, for batch and streaming readers alike.
+CSV_OPTIONS = {"header": True, "enforceSchema": False, "quote": '"', "escape": '"', "nullValue": "\u0000",
+               "emptyValue": "", "mode": "FAILFAST"}
+
 ISO_SECONDS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 UNREADABLE_DATE = "unreadable_date"
 
@@ -79,10 +83,7 @@ def read_report_csv(spark: SparkSession, paths: str | list[str],
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     return (spark.read.schema(schema)
-            .option("header", True).option("enforceSchema", False)
-            .option("quote", '"').option("escape", '"')
-            .option("nullValue", "\u0000").option("emptyValue", "")
-            .option("mode", "FAILFAST")
+            .options(**CSV_OPTIONS)
             .csv(paths))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ..sources.weather import accepted_reports, rejected_reports
+from ..sources.weather import CSV_OPTIONS, accepted_reports, rejected_reports
 
 
 class ReportBatches:
@@ -39,7 +39,7 @@ def run_report_stream(spark: SparkSession, source: str, schema: StructType, root
     """Load every report file available now, resuming from ``checkpoint``."""
     reader = spark.readStream.format(file_format).schema(schema)
     if file_format == "csv":
-        reader = reader.option("header", True).option("quote", '"').option("escape", '"')
+        reader = reader.options(**CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     sink = ReportBatches(root)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from smogline.functions import weather_codes
 from smogline.sources import readings, requests, weather, workbooks
+from smogline.streaming.weather import loaded_reports, run_report_stream
 
 CASE = {"case_id": "a", "stations": [], "target": {"longitude": 1.0, "latitude": 2.0, "prediction_start_time": "2024-01-01"}}
 
@@ -78,3 +79,17 @@ def test_a_missing_part_is_no_marker(spark):
     cells = spark.createDataFrame([("+0012,1",), ("+9999,9",), ("999,9,9,9999,9",), ("010,1,N,0021,1",), (None,)], "c string")
     kept = cells.select(weather_codes.sentinel_free("c", "field").alias("c")).collect()
     assert [r.c for r in kept] == ["+0012,1", None, None, "010,1,N,0021,1", None]
+
+
+def test_csv_stream_equals_the_batch_reader(spark, scratch):
+    source = os.path.join(scratch, "files")
+    os.mkdir(source)
+    names = weather.REPORT_COLUMNS
+    row = {"STATION": "A", "DATE": "2020-01-01T00:00:00", "CALL_SIGN": '""', "REM": '"a ""b"", c"'}
+    with open(os.path.join(source, "2020.csv"), "w") as file:
+        file.write(",".join(names) + "\n" + ",".join(row.get(n, "") for n in names) + "\n")
+    sink = run_report_stream(spark, source, weather.REPORT_SCHEMA, os.path.join(scratch, "out"),
+                             os.path.join(scratch, "checkpoint"), "csv")
+    got = loaded_reports(spark, sink).first().asDict()
+    assert got == weather.accepted_reports(weather.read_report_csv(spark, source)).first().asDict()
+    assert (got["call_sign"], got["name"], got["rem"]) == ("", None, 'a "b", c')
