@@ -134,7 +134,7 @@ def sequence_training_sets(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- nearest neighbours
 
 def knn_inputs(mf: DataFrame) -> tuple[DataFrame, DataFrame]:
-    sp = splits.ordered_split(mf)
+    sp = splits.ordered_split(mf).checkpoint()
     train = sp.where(F.col("split") == "train")
     scaler = ColumnScaler.fit(train, "standard", N_FEATURES)
     cols = ["monitor_code", "hour", "features", "label"]
@@ -156,12 +156,12 @@ def knn_regress(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def knn_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate kNN predictions from the bounded first search phase."""
+    """Approximate kNN predictions, from the cells nearest to each test row."""
     return knn_rows(spark, folder, approximate=True)
 
 
 def sweep_inputs(mf: DataFrame) -> tuple[DataFrame, DataFrame]:
-    sp = splits.ordered_split(mf).where(F.col("split") == "train")
+    sp = splits.ordered_split(mf).where(F.col("split") == "train").checkpoint()
     inner = F.floor(F.lit(0.8) * F.col("_cut"))
     pool = sp.where(F.col("pos") < inner)
     val = sp.where(F.col("pos") >= inner)

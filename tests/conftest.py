@@ -31,6 +31,11 @@ def small(data_dir):
     return os.path.join(data_dir, "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def medium(data_dir):
+    return os.path.join(data_dir, "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd(data_dir):
     return os.path.join(data_dir, "odd")

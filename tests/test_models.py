@@ -3,9 +3,11 @@ of approximate fences, and the approximate kNN's relation to the exact one."""
 
 import datetime as dt
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from smogline.models import splits
+from smogline.models import knn, splits
 from smogline.operators.outliers import iqr_fences
 from smogline.plans import models, readings
 
@@ -41,11 +43,44 @@ def test_approximate_fences_have_small_rank_error(spark, small):
             assert lo / n - tol <= p <= hi / n + tol
 
 
-def test_approximate_knn_never_beats_exact_distance(spark, small):
-    exact = {(r["monitor_code"], r["hour"]): r for r in models.knn_regress(spark, small).collect()}
-    approx = models.knn_approx(spark, small).collect()
-    assert len(approx) == len(exact)
-    for r in approx:
-        e = exact[(r["monitor_code"], r["hour"])]
-        assert r["prediction"] is not None
-        assert r["nearest_d"] >= e["nearest_d"] - 1e-9
+def test_approximate_knn_stays_close_to_exact(spark, medium):
+    train, test = models.knn_inputs(models.frame(spark, medium))
+    exact = {(r.monitor_code, r.hour): r for r in knn.knn_regress(train, test).collect()}
+    approx = knn.knn_regress(train, test, approximate=True).collect()
+    assert len(approx) == len(exact) == test.count()
+    pairs = [(a, exact[a.monitor_code, a.hour]) for a in approx]
+    assert all(a.nearest_d >= e.nearest_d - 1e-9 for a, e in pairs)
+    same = [abs(a.prediction - e.prediction) <= 1e-6 * abs(e.prediction) for a, e in pairs]
+    assert np.mean(same) >= 0.95
+    assert sum((a.prediction - a.label) ** 2 for a, _ in pairs) \
+        <= 1.1 * sum((e.prediction - e.label) ** 2 for _, e in pairs)
+
+
+@pytest.fixture(scope="module")
+def points(spark):
+    """600 rows of which a third are one and the same point, and 40 queries, three on that point."""
+    rng = np.random.default_rng(5)
+    start = dt.datetime(2022, 1, 1)
+
+    def rows(name, x):
+        return [(f"{name}{i % 3}", start + dt.timedelta(hours=i), p.tolist(), float(i % 17)) for i, p in enumerate(x)]
+
+    x, q = rng.normal(size=(600, 4)), rng.normal(size=(40, 4))
+    x[::3] = q[:3] = 0.5
+    return rows("T", x), rows("Q", q)
+
+
+@pytest.mark.parametrize("block_rows, k", [(4096, 5), (16, 5), (16, 700)])
+def test_knn_finds_the_nearest_rows_in_order(spark, points, monkeypatch, block_rows, k):
+    monkeypatch.setattr(knn, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(knn, "BLOCK_QUERIES", block_rows)
+    train, test = points
+    schema = "monitor_code string, hour timestamp_ntz, features array<double>, label double"
+    index = knn.PivotIndex(spark.createDataFrame(train, schema), cell_rows=20)
+    queries = index.queries(spark.createDataFrame(test, schema), k, cells=1)
+    found = {}
+    for r in index.exact(queries, k).orderBy("rank").collect():
+        found.setdefault((r.q_monitor_code, r.q_hour), []).append((r.t_monitor_code, r.t_hour))
+    for monitor, hour, x, _ in test:
+        ranked = sorted((sum((a - b) ** 2 for a, b in zip(x, t[2])), t[0], t[1]) for t in train)
+        assert found[monitor, hour] == [(m, h) for _, m, h in ranked[:k]]
