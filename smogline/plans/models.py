@@ -289,10 +289,7 @@ def train_sequence_model(spark: SparkSession, windows: DataFrame, out: str,
     result = gbt.train_boosted(fit_rows, val_rows, "label", passes, passes,
                                depth=SEQUENCE_DEPTH)
     result.model.write().overwrite().save(f"{out}/kept")
-    last = gbt.GBTRegressor(featuresCol="_x", labelCol="label", maxIter=passes,
-                            maxDepth=SEQUENCE_DEPTH, stepSize=gbt.LEARNING_RATE, seed=gbt.SEED,
-                            subsamplingRate=1.0, featureSubsetStrategy="all")
-    last.fit(gbt.as_vectors(fit_rows)).write().overwrite().save(f"{out}/last")
+    result.last.write().overwrite().save(f"{out}/last")
     rows = [(r, tr * tr, va * va) for r, tr, va in result.curve]
     curve = spark.createDataFrame(rows, "epoch int, train_loss double, val_loss double")
     return curve.withColumn("kept", F.col("epoch") == result.kept_rounds)
