@@ -194,9 +194,22 @@ def encode_documents(documents: DataFrame, path: str | None = None, text_column:
                       F.expr(f"octet_length(`{text_column}`) div 4").alias("n_tokens"))
 
 
+def encoded_and_decoded(text: Column, path: str) -> Column:
+    """Struct column of the ``token_ids`` of ``text`` and their ``decoded`` text, from one encoding."""
+
+    @F.pandas_udf("token_ids binary, decoded string")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        words = vocabulary(path)
+        ids = [ids for batch in _in_batches(texts) for ids in words.encode(batch)]
+        return pd.DataFrame({"token_ids": ids, "decoded": map(words.decode, ids)}, dtype=object)
+
+    return encode(text)
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every text of ``documents``, and digests of its ids and of the decoded text."""
-    path = default_vocabulary()
-    tokens = encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"), path)
-    return tokens.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-                         F.sha2(decoded(F.col("token_ids"), path), 256).alias("decoded_sha256"))
+    tokens = read_table(spark, folder, "documents").select(
+        "doc_id", encoded_and_decoded(F.col("text"), default_vocabulary()).alias("tokens"))
+    return tokens.select("doc_id", F.expr("octet_length(tokens.token_ids) div 4").alias("n_tokens"),
+                         F.sha2("tokens.token_ids", 256).alias("ids_sha256"),
+                         F.sha2("tokens.decoded", 256).alias("decoded_sha256"))

@@ -28,6 +28,8 @@ def test_ids_and_decoded_text_equal_the_tokenizers_library(spark, data_dir):
         want = tokenizer.encode(r.text or "", add_special_tokens=False).ids
         assert np.frombuffer(r.ids, "<u4").tolist() == want
         assert r.back == tokenizer.decode(want, skip_special_tokens=False)
+    both = texts.select(bpe.encoded_and_decoded(F.col("text"), path).alias("both"))
+    assert both.selectExpr("both.*").collect() == [(r.ids, r.back) for r in rows]
 
 
 def test_random_words_equal_the_tokenizers_library():
