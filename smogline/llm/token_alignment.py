@@ -10,17 +10,19 @@ Counts over all documents then tell which tokens usually go together.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from smogline.sources.tables import read_table
 
 from .bpe import byte_symbols
 from .tables import free_name, stored
+from .token_counts import PATTERN
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
@@ -33,24 +35,26 @@ BROADCAST_PAIRS = 2_000_000
 
 
 class ByteLevelTokens:
-    """A byte-level vocabulary of the ``tokenizers`` library; special tokens in texts are plain text."""
+    """A byte-level vocabulary file of the ``tokenizers`` library, whose merges are in the order of their ids.
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
+    Read by ``tiktoken``, which gives the same ids several times faster. Special
+    tokens in texts are plain text.
+    """
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks already use every core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            settings = json.load(file)
+        special = {t["content"]: t["id"] for t in settings["added_tokens"]}
         byte_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
-        vocabulary = self.tokenizer.get_vocab()
-        self.bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.bytes[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
+        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in settings["model"]["vocab"].items()
+                 if token not in special}
+        self.bytes = [b""] * (max(*ranks.values(), *special.values()) + 1)
+        for token, i in ranks.items():
+            self.bytes[i] = token
+        self.encoding = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch([" " + t for t in texts], add_special_tokens=False)]
+        return [self.encoding.encode_ordinary(" " + t) for t in texts]
 
 
 class PieceTokens:

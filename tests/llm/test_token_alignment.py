@@ -2,6 +2,7 @@ import os
 from collections import Counter
 
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from smogline.llm import token_alignment
 from smogline.llm.token_alignment import PAIR_BASE, aligned_tokens, aligner, with_pair_counts
@@ -54,6 +55,16 @@ def test_alignment_and_counts_equal_a_plain_comparison(spark, data_dir):
             assert r.n_best == sum(n for p, n in links.items() if counts[p] == best[p[0]])
 
 
+def test_byte_level_ids_equal_the_tokenizers_library(spark, data_dir):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_alignment.BYTE_LEVEL_FILE)
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    texts = [r.text for r in spark.read.parquet(os.path.join(data_dir, "odd", "documents.parquet")).collect()] + ODD
+    texts = [t for t in texts if t]
+    want = [e.ids for e in tokenizer.encode_batch([" " + t for t in texts], add_special_tokens=False)]
+    assert token_alignment.ByteLevelTokens(path).encode(texts) == want
+
+
 def test_other_columns_and_empty_table(spark, documents):
     got = aligned_tokens(documents.withColumn("aligned", F.lit(1)))
     assert got.columns == ["doc_id", "lang", "source", "n_chars", "aligned"]
