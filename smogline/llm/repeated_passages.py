@@ -2,7 +2,7 @@
 
 A passage is any string of 50 bytes. Comparing all of them would shuffle every
 text 50 times over, so neighbouring passages travel together: each passage is
-filed under its anchor, the 16-byte string inside it with the smallest hash, and
+filed under its anchor, the 12-byte string inside it with the smallest hash, and
 a run of passages with one anchor is one piece of text. Equal passages have equal
 anchors, so they meet in one bucket.
 
@@ -29,7 +29,7 @@ from smogline.sources.tables import read_table
 from .tables import free_name, stored
 
 PASSAGE_BYTES = 50
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 12
 #: Pieces that a bucket is meant to hold; about 70 bytes each, before their passages are sorted.
 BUCKET_PIECES = 200_000
 #: Text that is cut into pieces in one go, and passages that enter the family as one batch.
@@ -87,20 +87,26 @@ def _by_size(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield part.sort_values("id", kind="stable")
 
 
-PIECE_TYPES = ("<i8", "<i4", "<i4", "<i4", "<u4")
-COPY_TYPES = ("<i8", "<i4", "<i4", "<i4")
+#: Id (as the difference to the one before), key of the text, start in it, number of passages.
+PIECE_TYPES = ("<i8", "<i4", "<i4", "<i4")
 
 
-def _packed(columns: list[np.ndarray], types: tuple[str, ...], text: bytes = b"") -> bytes:
-    return zstandard.compress(b"".join([*(c.astype(t).tobytes() for c, t in zip(columns, types)), text]), 3)
+def _packed(columns: list[np.ndarray], text: bytes = b"") -> bytes:
+    ids, *others = columns
+    columns = [np.diff(ids, prepend=0), *others]
+    # Bytes of equal weight lie together, which compresses small numbers well.
+    planes = [c.astype(t).view(np.uint8).reshape(len(c), -1).T.tobytes() for c, t in zip(columns, PIECE_TYPES)]
+    return zstandard.compress(b"".join([*planes, text]), 3)
 
 
-def _unpacked(blob: bytes, rows: int, types: tuple[str, ...]) -> tuple[list[np.ndarray], bytes]:
+def _unpacked(blob: bytes, rows: int) -> tuple[list[np.ndarray], bytes]:
     data, columns, at = zstandard.decompress(blob), [], 0
-    for kind in types:
-        columns.append(np.frombuffer(data, kind, rows, at))
-        at += rows * np.dtype(kind).itemsize
-    return columns, data[at:]
+    for kind in PIECE_TYPES:
+        width = np.dtype(kind).itemsize
+        planes = np.frombuffer(data, np.uint8, rows * width, at).reshape(width, rows)
+        columns.append(np.ascontiguousarray(planes.T).view(kind).ravel())
+        at += rows * width
+    return [np.cumsum(columns[0]), *columns[1:]], data[at:]
 
 
 def _filed(buckets: int, crowded: np.ndarray):
@@ -123,10 +129,9 @@ def _filed(buckets: int, crowded: np.ndarray):
             order = np.lexsort((copied, where))
             groups = np.flatnonzero(np.append(True, np.diff(where[order].astype(np.int64) * 2 + copied[order]) != 0))
             for part in np.split(order, groups[1:]):
-                columns = [c[part] for c in (ids, texts, inside, passages, keys & np.uint64(0xFFFFFFFF))]
                 done = bool(copied[part[0]])
-                blob = _packed(columns, COPY_TYPES) if done else _packed(
-                    columns, PIECE_TYPES, b"".join([pieces[i] for i in part.tolist()]))
+                text = b"" if done else b"".join([pieces[i] for i in part.tolist()])
+                blob = _packed([c[part] for c in (ids, texts, inside, passages)], text)
                 rows.append((int(where[part[0]]), done, len(part), blob))
             yield pd.DataFrame(rows, columns=["bucket", "done", "pieces", "data"])
 
@@ -168,18 +173,19 @@ def _matched(bucket: pd.DataFrame) -> pd.DataFrame:
     """The spans of one bucket's documents that an earlier document holds."""
     spans = []
     for rows, blob in bucket.loc[bucket["done"], ["pieces", "data"]].itertuples(index=False):
-        spans.append(_unpacked(blob, rows, COPY_TYPES)[0])
-    parts = [_unpacked(blob, rows, PIECE_TYPES) for rows, blob in
+        spans.append(_unpacked(blob, rows)[0])
+    parts = [_unpacked(blob, rows) for rows, blob in
              bucket.loc[~bucket["done"], ["pieces", "data"]].itertuples(index=False)]
     if parts:
-        ids, texts, inside, passages, keys = (np.concatenate(c) for c in zip(*(p[0] for p in parts)))
+        ids, texts, inside, passages = (np.concatenate(c) for c in zip(*(p[0] for p in parts)))
         data = np.frombuffer(b"".join(p[1] for p in parts), np.uint8)
         del parts
         ends = np.cumsum(passages.astype(np.int64) + PASSAGE_BYTES - 1)
         starts = ends - passages - PASSAGE_BYTES + 1
         # A piece whose anchor no other document has can't match.
+        keys = passage_keys(data, ANCHOR_BYTES)[starts]
         order = np.lexsort((ids, keys))
-        edge = np.flatnonzero(np.append(True, np.diff(keys[order].astype(np.int64)) != 0))
+        edge = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
         last = np.append(edge[1:], len(order)) - 1
         shared = np.repeat(ids[order][edge] != ids[order][last], last - edge + 1)
         order = order[shared]

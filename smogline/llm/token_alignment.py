@@ -12,11 +12,15 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from smogline.sources.tables import read_table
 
@@ -28,6 +32,7 @@ BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 #: Text that is aligned in one go.
 BATCH_CHARS = 500_000
+ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>"
 #: A pair of ids is one number: the first id times this, plus the second.
 PAIR_BASE = 2 ** 20
 #: Id pairs whose counts are sent to every task; more are joined by a shuffle.
@@ -111,7 +116,8 @@ class Aligner:
                 out.append(i)
         return [Side(i, side.bytes, sizes) for i, side, sizes in zip(result, self.sides, self.sizes)]
 
-    def align(self, texts: list[str | None]) -> pd.DataFrame:
+    def align(self, texts: list[str | None]) -> list[pa.Array]:
+        """The columns of ``ALIGNED`` for a batch of texts."""
         a, b = self.encode(texts)
         left, right = a.tokens(), b.tokens()
         covering = pd.merge_asof(left, right, on="at", by="doc", suffixes=("_a", "_b"))
@@ -136,16 +142,13 @@ class Aligner:
             closing = np.diff(group, append=-1) != 0
             names[place] = np.where(closing, last[side.ids], inner[side.ids])
         cuts = np.append(0, np.cumsum(a.counts + b.counts)).tolist()
-        documents = np.arange(len(texts) + 1)
-        pairs = np.searchsorted(pair_doc, documents).tolist()
-        pair_ids = links[first] & (2 ** 40 - 1)
         names = names.tolist()
-        return pd.DataFrame({
-            "n_a": a.counts, "n_b": b.counts, "n_groups": groups,
-            "n_links": np.bincount(a.doc[of_a], minlength=len(texts)),
-            "groups": ["".join(names[i:j])[:-1] for i, j in zip(cuts, cuts[1:])],
-            "pairs": [pair_ids[i:j] for i, j in zip(pairs, pairs[1:])],
-            "times": [times[i:j] for i, j in zip(pairs, pairs[1:])]})
+        offsets = np.searchsorted(pair_doc, np.arange(len(texts) + 1)).astype(np.int32)
+        counts = a.counts, b.counts, groups, np.bincount(a.doc[of_a], minlength=len(texts))
+        return [*(pa.array(c, pa.int64()) for c in counts),
+                pa.array(["".join(names[i:j])[:-1] for i, j in zip(cuts, cuts[1:])], pa.string()),
+                pa.ListArray.from_arrays(offsets, pa.array(links[first] & (2 ** 40 - 1))),
+                pa.ListArray.from_arrays(offsets, pa.array(times, pa.int64()))]
 
 
 _loaded: dict[tuple[str, str], Aligner] = {}
@@ -159,24 +162,31 @@ def aligner(*paths: str) -> Aligner:
 
 def aligned_tokens(documents: DataFrame, byte_level_path: str | None = None, piece_path: str | None = None,
                    text_column: str = "text") -> DataFrame:
-    """The documents with an ``aligned`` struct in place of their text.
+    """The documents with the alignment of their tokens in place of their text.
 
-    It holds the tokens of each side (``n_a``, ``n_b``), the groups as text
-    (``a1,a2|b1;a3|b2,b3``), their number, the number of overlapping pairs, and the
-    distinct ``pairs`` of ids (the first id times 2**20 plus the second) with the
-    ``times`` they occur. A text that is null or empty, or that a tokenizer
-    doesn't reproduce byte by byte, has no tokens.
+    New columns are the tokens of each side (``n_a``, ``n_b``), the ``groups`` as
+    text (``a1,a2|b1;a3|b2,b3``) and their number ``n_groups``, the number of
+    overlapping pairs ``n_links``, and the distinct ``pairs`` of ids (the first id
+    times 2**20 plus the second) with the ``times`` they occur. A text that is null
+    or empty, or that a tokenizer doesn't reproduce byte by byte, has no tokens.
     """
     folder = os.environ.get("TOKENIZER_DIR", "")
     paths = (byte_level_path or os.path.join(folder, BYTE_LEVEL_FILE), piece_path or os.path.join(folder, PIECE_FILE))
+    added = StructType.fromDDL(ALIGNED)
+    others = [c for c in documents.columns if c != text_column and c not in added.names]
+    schema = StructType([*documents.select(*others).schema, *added])
 
-    @F.pandas_udf("n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>")
-    def align(texts: pd.Series) -> pd.DataFrame:
-        batches = texts.groupby(texts.str.len().fillna(0).cumsum() // BATCH_CHARS, sort=False)
-        return pd.concat([aligner(*paths).align(part.tolist()) for _, part in batches], ignore_index=True)
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.fill_null(pc.utf8_length(batch.column(0)), 0).to_numpy(zero_copy_only=False)
+            group = np.cumsum(sizes, dtype=np.int64) // BATCH_CHARS
+            cuts = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group)).tolist()
+            for start, stop in zip(cuts, cuts[1:]):
+                text, *kept = batch.slice(start, stop - start).columns
+                columns = kept + aligner(*paths).align(text.to_pylist())
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    others = [c for c in documents.columns if c not in (text_column, "aligned")]
-    return documents.select(*others, align(F.col(text_column)).alias("aligned"))
+    return documents.select(text_column, *others).mapInArrow(align, schema)
 
 
 def with_pair_counts(aligned: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS) -> DataFrame:
@@ -205,8 +215,6 @@ def with_pair_counts(aligned: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS)
 def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How two public tokenizers' tokens line up in every text of ``documents``."""
     aligned = aligned_tokens(read_table(spark, folder, "documents").select("doc_id", "text"))
-    digest = F.when(F.col("aligned.n_a") > 0, F.sha2("aligned.groups", 256)).otherwise("")
-    rows = aligned.select("doc_id", "aligned.n_a", "aligned.n_b", "aligned.n_groups", "aligned.n_links",
-                          digest.alias("groups_sha256"), "aligned.pairs", "aligned.times")
-    return with_pair_counts(rows).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
-                                         "groups_sha256")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return with_pair_counts(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -38,7 +38,7 @@ def test_alignment_and_counts_equal_a_plain_comparison(spark, data_dir):
     texts = [r.text for r in sample.select("text").collect()] + ODD
     assert len(texts) > 30
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    rows = aligned_tokens(frame).select("doc_id", "aligned.*")
+    rows = aligned_tokens(frame)
     want = {i: plain(t) for i, t in enumerate(texts)}
     counts = Counter(pair for *_, links in want.values() for pair in links)
     best = {}
@@ -66,7 +66,7 @@ def test_byte_level_ids_equal_the_tokenizers_library(spark, data_dir):
 
 
 def test_other_columns_and_empty_table(spark, documents):
-    got = aligned_tokens(documents.withColumn("aligned", F.lit(1)))
-    assert got.columns == ["doc_id", "lang", "source", "n_chars", "aligned"]
-    empty = aligned_tokens(documents.limit(0)).select("doc_id", "aligned.*")
-    assert with_pair_counts(empty).count() == 0
+    got = aligned_tokens(documents.withColumn("groups", F.lit(1)))
+    assert got.columns == ["doc_id", "lang", "source", "n_chars", "n_a", "n_b", "n_groups", "n_links", "groups",
+                           "pairs", "times"]
+    assert with_pair_counts(aligned_tokens(documents.limit(0))).count() == 0
