@@ -157,6 +157,11 @@ def _grid(spark: SparkSession, folder: str) -> DataFrame:
     return hour_grid(_hourly(spark, folder))
 
 
+def readings_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each reading with the time span in which it was current."""
+    return src.reading_versions(tables.pm_readings(spark, folder))
+
+
 def readings_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Current readings: one value per monitor and time, corrections applied.
 

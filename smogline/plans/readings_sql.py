@@ -276,3 +276,33 @@ SELECT monitor_code, year(day) AS year, count(*) AS days, sum(hours) AS hours,
        max(mean) AS max_daily_mean, count(*) FILTER (WHERE mean > 50.000001) > 35 AS over_allowance
 FROM days GROUP BY monitor_code, year(day)
 """
+
+CLOSED_HOURS_SQL = """
+WITH delivered AS (
+  SELECT *, date_trunc('hour', observed_at) AS hour FROM pm_readings WHERE observed_at IS NOT NULL
+),
+loads AS (SELECT hour, min(loaded_at) AS first_load FROM delivered GROUP BY hour),
+closings AS (
+  SELECT hour, min(first_load) OVER (
+    ORDER BY hour RANGE BETWEEN INTERVAL 7 HOUR FOLLOWING AND UNBOUNDED FOLLOWING) AS closed_at
+  FROM loads
+),
+latest AS (
+  SELECT monitor_code, hour, CASE WHEN NOT isnan(pm10) THEN pm10 END AS pm10,
+         row_number() OVER (PARTITION BY monitor_code, observed_at ORDER BY loaded_at DESC, delivery_seq DESC) AS place
+  FROM delivered JOIN closings USING (hour) WHERE loaded_at <= closed_at
+)
+SELECT monitor_code, hour, avg(pm10) AS pm10, count(*) AS n_readings, count(pm10) AS n_values
+FROM latest WHERE place = 1 GROUP BY monitor_code, hour
+"""
+
+READINGS_HISTORY_SQL = """
+WITH versions AS (
+  SELECT DISTINCT monitor_code, observed_at, delivery_seq, loaded_at,
+         CASE WHEN NOT isnan(pm10) THEN pm10 END AS pm10, CASE WHEN NOT isnan(pm25) THEN pm25 END AS pm25
+  FROM pm_readings WHERE observed_at IS NOT NULL
+)
+SELECT monitor_code, observed_at, CAST(row_number() OVER reading AS INTEGER) AS version, pm10, pm25, delivery_seq,
+       loaded_at AS valid_from, lead(loaded_at) OVER reading AS valid_to
+FROM versions WINDOW reading AS (PARTITION BY monitor_code, observed_at ORDER BY loaded_at, delivery_seq)
+"""

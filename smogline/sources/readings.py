@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 KEY = ["monitor_code", "observed_at"]
@@ -65,6 +66,26 @@ def quarantined_readings(raw: DataFrame) -> DataFrame:
             .select(*QUARANTINE_COLUMNS))
 
 
+def reading_versions(raw: DataFrame) -> DataFrame:
+    """Every delivery of each reading with the time span in which it was current.
+
+    Versions of a ``(monitor_code, observed_at)`` are numbered from 1 by load time
+    and ``delivery_seq``; copies of a delivery count once. ``valid_to`` is null for
+    the current version, and equals ``valid_from`` where the next was loaded at once.
+    """
+    deliveries = accepted_rows(raw).groupBy(*KEY, "delivery_seq", "loaded_at").agg(
+        F.max(nan_to_null("pm10")).alias("pm10"), F.max(nan_to_null("pm25")).alias("pm25"))
+    order = Window.partitionBy(*KEY).orderBy("loaded_at", "delivery_seq")
+    return deliveries.select(*KEY, F.row_number().over(order).alias("version"), "pm10", "pm25", "delivery_seq",
+                             F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(order).alias("valid_to"))
+
+
+def readings_at(versions: DataFrame, moment) -> DataFrame:
+    """The readings that were current at ``moment``, rebuilt from their versions."""
+    at = F.lit(moment).cast("timestamp_ntz")
+    return versions.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+
+
 def _batch_state(raw: DataFrame) -> DataFrame:
     """Per-key state of one batch: latest record and the set of deliveries seen."""
     return (accepted_rows(raw).groupBy(*KEY)
@@ -98,6 +119,10 @@ def touched_months(rows: DataFrame) -> list[tuple[int, int]]:
 BATCH_SCHEMA = "batch string, number int, version string, year int, month int"
 
 
+class ConcurrentMergeError(RuntimeError):
+    """Another batch is being merged into the store, or its merge was stopped half-way."""
+
+
 class ReadingsStore:
     """The current readings table on shared storage, kept up to date by upserts.
 
@@ -108,13 +133,17 @@ class ReadingsStore:
       the old one as it is. Each row also stores the sorted set of delivery ids
       it has absorbed;
     * ``quarantine/batch=ID`` - rejected rows of each batch;
+    * ``claims/N`` - the batch that the N-th merge takes in; written before it
+      starts, so that two merges at the same time can't both build on one state;
     * ``batches/ID`` - the version and months of each merged batch. This
       record is written last: until it is there, readers see the old version.
 
     A merge is idempotent: re-merging a batch (for example after a crash
     between the table write and the marker) leaves the table unchanged,
     because version counts come from the stored delivery sets, not from
-    running totals. Merging batches in any order gives the same table.
+    running totals. Merging batches in any order gives the same table. While one
+    batch is being merged, another is refused with ``ConcurrentMergeError``; a
+    merge that was stopped must be repeated before the next batch.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -124,11 +153,30 @@ class ReadingsStore:
         self.quarantine_path = f"{self.root}/quarantine"
         self.batches_path = f"{self.root}/batches"
 
+    def _file(self, path: str):
+        jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
+        files, jpath = self._file(path)
+        return files.exists(jpath)
+
+    def _claim(self, number: int, batch: str) -> None:
+        """Take the ``number``-th merge for ``batch``; the file system lets only one writer create the file."""
+        files, jpath = self._file(f"{self.root}/claims/{number}")
+        try:
+            claim = files.create(jpath, False)
+        except Py4JJavaError:
+            if not files.exists(jpath):
+                raise
+            claim = files.open(jpath)
+            owner = claim.readUTF()
+            claim.close()
+            if owner != batch:
+                raise ConcurrentMergeError(f"batch {owner} is being merged; repeat it if it was stopped") from None
+            return
+        claim.writeUTF(batch)
+        claim.close()
 
     def _batches(self) -> DataFrame | None:
         return self.spark.read.schema(BATCH_SCHEMA).option("recursiveFileLookup", True).parquet(self.batches_path) if self._exists(self.batches_path) else None
@@ -155,8 +203,13 @@ class ReadingsStore:
 
     def merge_batch(self, raw: DataFrame, batch: str) -> bool:
         """Upsert one delivery batch; returns False when it was merged before."""
-        if batch in self.merged_batches():
-            return False
+        batches, number = self._batches(), 0
+        if batches is not None:
+            known, last = batches.agg(F.max(F.col("batch") == batch), F.max("number")).first()
+            if known:
+                return False
+            number = 0 if last is None else last + 1
+        self._claim(number, batch)
         (quarantined_readings(raw).write.mode("overwrite")
          .parquet(f"{self.quarantine_path}/batch={batch}"))
         state = _batch_state(raw).persist()
@@ -172,11 +225,13 @@ class ReadingsStore:
             (merged.hint("rebalance", "year", "month").write.partitionBy("year", "month")
              .parquet(f"{self.current_path}/version={version}"))
         state.unpersist()
-        number = len(self.merged_batches())
+        self._record(batch, number, version, months)
+        return True
+
+    def _record(self, batch: str, number: int, version: str, months: list[tuple[int, int]]) -> None:
         rows = [(batch, number, version, y, m) for y, m in months or [(None, None)]]
         (self.spark.createDataFrame(rows, BATCH_SCHEMA).coalesce(1).write.mode("overwrite")
          .parquet(f"{self.batches_path}/{uuid.uuid5(uuid.NAMESPACE_URL, batch).hex}"))
-        return True
 
     def current(self) -> DataFrame:
         return self.stored().select(*CURRENT_COLUMNS)

@@ -38,8 +38,8 @@ CASE_TYPE = T.StructType([
 # One request document as delivered: {"cases": [...]}.
 REQUEST_DOCUMENT_SCHEMA = T.StructType([T.StructField("cases", T.ArrayType(CASE_TYPE))])
 
-# Where a further document of a file starts.
-DOCUMENT_START = r'\n(?=\s*\{\s*"cases"\s*:)'
+# Between two documents of a file. Inside one, a comma must stand between "}" and "{".
+DOCUMENT_BREAK = r"(?<=\})\s*\n\s*(?=\{)"
 
 # Start times: yyyy-MM-dd, optionally 'T' or one space and HH:mm, HH:mm:ss or
 # HH:mm:ss.f{1,6}, then optionally 'Z' or a signed HH:mm offset.
@@ -73,7 +73,7 @@ def read_request_documents(spark: SparkSession, path: str) -> DataFrame:
     in it. A document that cannot be read, or has no ``cases``, fails the run.
     """
     files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), F.posexplode(F.split("value", DOCUMENT_START)).alias("number", "text"))
+        F.col("_metadata.file_path").alias("file"), F.posexplode(F.split("value", DOCUMENT_BREAK)).alias("number", "text"))
     parsed = F.from_json("text", REQUEST_DOCUMENT_SCHEMA, {"mode": "FAILFAST"})["cases"]
     docs = files.select(F.concat_ws("#", "file", "number").alias("request_id"), F.coalesce(
         parsed, F.raise_error(F.concat(F.lit("no forecast cases in "), "file")).cast(T.ArrayType(CASE_TYPE))).alias("cases"))

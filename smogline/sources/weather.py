@@ -92,7 +92,8 @@ def load_reports(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, Data
     returns (accepted rows, rejected rows).
 
     Columns go by their header, whatever their order in a file; one that a file
-    lacks is null there.
+    lacks is null there. Columns beyond the usual ones follow them as text, in the
+    order of their names.
     """
     parts = []
     for path in require_files(spark, paths):
@@ -102,5 +103,5 @@ def load_reports(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, Data
             [fields.get(c, T.StructField(c, T.StringType())) for c in header])))
     raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     raw = raw.select(*(F.col(c) if c in raw.columns else F.lit(None).cast(REPORT_SCHEMA[c].dataType).alias(c)
-                       for c in REPORT_COLUMNS))
+                       for c in REPORT_COLUMNS), *sorted(set(raw.columns) - set(REPORT_COLUMNS)))
     return accepted_reports(raw), rejected_reports(raw)

@@ -18,13 +18,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..functions.timecols import floor_hour
 from ..plans.readings import hourly_readings
-from ..sources.readings import ReadingsStore, touched_months
+from ..sources.readings import ReadingsStore, current_readings, touched_months
 
+DELIVERY_COLUMNS = ["monitor_code", "observed_at", "pm10", "pm25", "loaded_at", "delivery_seq"]
 HOURLY_COLUMNS = ["monitor_code", "hour", "pm10", "n_readings", "n_values"]
 
 
@@ -94,88 +96,76 @@ def run_upsert_stream(spark: SparkSession, source: str, schema: StructType, root
     return store, hourly
 
 
-# ------------------------------------------------- finalized hours with a watermark
+# ------------------------------------------------- hours that close
 
-FINAL_HOUR_SCHEMA = ("monitor_code string, hour timestamp_ntz, pm10 double, "
-                     "n_readings bigint, n_values bigint")
-HOUR_STATE_SCHEMA = ("observed_us array<bigint>, version_us array<bigint>, "
-                     "seq array<bigint>, pm10 array<double>")
-HOUR_US = 3_600_000_000
+class ClosedHours:
+    """``foreachBatch`` sink: hourly PM10 means that are emitted once, when their hour has closed.
 
+    An hour closes, for all monitors at once, with the earliest load of any row
+    observed at least ``lateness_hours`` after the hour's end. Rows of the hour
+    that were loaded later are dropped. The closing time follows from the data
+    alone, so the size of the batches and restarts change nothing; deliveries must
+    arrive in the order of ``loaded_at``.
 
-def _finalize_hour(key, batches, state):
-    """Collect one monitor-hour's deliveries until the watermark passes the
-    hour's end, then emit the mean of current values.
-
-    State keeps, per observation time, the delivery with the greatest
-    ``(loaded_at, delivery_seq)``, so corrections within the bound replace
-    earlier values. Rows of an hour the watermark already passed are dropped.
-    """
-    import pandas as pd
-
-    monitor, hour = key
-    if state.hasTimedOut:
-        obs, ver, seq, val = state.get
-        state.remove()
-        latest = {}
-        for o, v, s, x in zip(obs, ver, seq, val):
-            if o not in latest or (v, s) > latest[o][:2]:
-                latest[o] = (v, s, x)
-        values = [x for _, _, x in latest.values() if x is not None and x == x]
-        yield pd.DataFrame({"monitor_code": [monitor], "hour": [hour],
-                            "pm10": [sum(values) / len(values) if values else None],
-                            "n_readings": [len(latest)], "n_values": [len(values)]})
-        return
-    hour_us = int(pd.Timestamp(hour).value // 1000)
-    deadline_ms = (hour_us + HOUR_US) // 1000
-    if deadline_ms <= state.getCurrentWatermarkMs():
-        # The hour is final (or being finalized in this batch): too late.
-        return
-    obs, ver, seq, val = state.get if state.exists else ([], [], [], [])
-    obs, ver, seq, val = list(obs), list(ver), list(seq), list(val)
-    for pdf in batches:
-        obs.extend(int(x) for x in pdf["observed_us"])
-        ver.extend(int(x) for x in pdf["loaded_us"])
-        seq.extend(int(x) for x in pdf["delivery_seq"])
-        val.extend(None if pd.isna(x) else float(x) for x in pdf["pm10"])
-    state.update((obs, ver, seq, val))
-    state.setTimeoutTimestamp(deadline_ms)
-    yield from ()
-
-
-def finalized_hours(deliveries: DataFrame, lateness: str = "6 hours") -> DataFrame:
-    """Streaming hourly PM10 means that are emitted once, when final.
-
-    Event time is ``observed_at``. An hour is final once the watermark (latest
-    observation time seen minus ``lateness``) passes its end; rows arriving
-    later are dropped. State is keyed by monitor and hour, so a monitor holding
-    a large share of the rows still spreads over many state keys.
+    Each batch N writes ``final/batch=N`` (its closed hours), ``open/batch=N`` (rows
+    of hours still open) and ``loads/batch=N`` (first and last load per observed
+    hour: one row an hour, whatever the number of readings), all derived from the
+    state of batch N - 1, so a batch that runs again gives the same files.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    # Watermarks need a zoned timestamp; the session zone is UTC, so the cast
-    # keeps the wall-clock value.
-    rows = (deliveries.where(F.col("observed_at").isNotNull())
-            .withColumn("event_time", F.col("observed_at").cast("timestamp"))
-            .withWatermark("event_time", lateness)
-            .select("event_time", "monitor_code", F.date_trunc("hour", "observed_at").cast("timestamp_ntz")
-                    .alias("hour"), "observed_at",
-                    F.unix_micros(F.col("observed_at").cast("timestamp")).alias("observed_us"),
-                    F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded_us"),
-                    "delivery_seq", F.nanvl("pm10", F.lit(None).cast("double")).alias("pm10")))
-    return (rows.groupBy("monitor_code", "hour")
-            .applyInPandasWithState(_finalize_hour, FINAL_HOUR_SCHEMA, HOUR_STATE_SCHEMA,
-                                    "append", GroupStateTimeout.EventTimeTimeout))
-
-
-def run_finalized_hours(spark: SparkSession, source: str, schema: StructType, out: str,
-                        checkpoint: str, lateness: str = "6 hours",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append finalized hours of every delivery file available now to ``out``."""
-    query = (finalized_hours(delivery_stream(spark, source, schema, max_files_per_trigger),
-                             lateness)
-             .writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).start())
+
+    def __init__(self, spark: SparkSession, root: str, lateness_hours: int = 6):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.lateness_hours = lateness_hours
+
+    def _read(self, table: str, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{table}/batch={batch_id}")
+
+    def _write(self, rows: DataFrame, table: str, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.root}/{table}/batch={batch_id}")
+
+    def _counted(self, rows: DataFrame, loads: DataFrame) -> DataFrame:
+        """The rows that count, with the time at which their hour closed, if it has."""
+        hours = Window.orderBy(F.unix_seconds(F.col("hour").cast("timestamp")))
+        later = hours.rangeBetween((self.lateness_hours + 1) * 3600, Window.unboundedFollowing)
+        closings = loads.select("hour", F.min("first_load").over(later).alias("closed_at"))
+        return rows.withColumn("hour", floor_hour("observed_at")).join(closings, "hour").where(
+            "closed_at is null or loaded_at <= closed_at")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where("observed_at is not null").select(*DELIVERY_COLUMNS)
+        loads = rows.groupBy(floor_hour("observed_at").alias("hour")).agg(
+            F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load"))
+        if batch_id:
+            rows = self._read("open", batch_id - 1).unionByName(rows)
+            loads = self._read("loads", batch_id - 1).unionByName(loads).groupBy("hour").agg(
+                F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load"))
+        self._write(loads, "loads", batch_id)
+        loads = self._read("loads", batch_id)
+        newest = loads.agg(F.max("last_load")).first()[0]
+        counted = self._counted(rows, loads)
+        # Rows loaded at the newest time may still follow, so hours closed right then wait.
+        final = F.coalesce(F.col("closed_at") < F.lit(newest).cast("timestamp_ntz"), F.lit(False))
+        self._write(hourly_readings(current_readings(counted.where(final))), "final", batch_id)
+        self._write(counted.where(~final).select(*DELIVERY_COLUMNS), "open", batch_id)
+
+    def read(self, input_ended: bool = False) -> DataFrame:
+        """The closed hours; with ``input_ended`` also those that the very last load closed."""
+        final = self.spark.read.parquet(f"{self.root}/final").select(*HOURLY_COLUMNS)
+        if not input_ended:
+            return final
+        last = self.spark.read.parquet(f"{self.root}/loads").agg(F.max("batch")).first()[0]
+        if last is None:
+            return final
+        waiting = self._counted(self._read("open", last), self._read("loads", last)).where("closed_at is not null")
+        return final.unionByName(hourly_readings(current_readings(waiting)).select(*HOURLY_COLUMNS))
+
+
+def run_closed_hours(spark: SparkSession, source: str, schema: StructType, root: str, checkpoint: str,
+                     lateness_hours: int = 6, max_files_per_trigger: int | None = None) -> ClosedHours:
+    """Process every delivery file available now, resuming from ``checkpoint``."""
+    hours = ClosedHours(spark, root, lateness_hours)
+    query = (delivery_stream(spark, source, schema, max_files_per_trigger).writeStream.foreachBatch(hours)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(out)
+    return hours

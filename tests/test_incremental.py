@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smogline.plans.readings import merge_into_store
-from smogline.sources.readings import ReadingsStore, current_readings
+from smogline.sources.readings import ConcurrentMergeError, ReadingsStore, current_readings, readings_at, reading_versions
 from smogline.sources.tables import pm_readings
 from smogline.testing import assert_same_rows, spark_rows
 
@@ -49,12 +49,25 @@ def test_a_stopped_merge_leaves_the_stored_table(spark, small, scratch, monkeypa
     store.merge_batch(first, "first")
     before = _rows(store.current())
     # Stop after the new version is written but before the batch is recorded.
-    merged = store.merged_batches
-    answers = iter([merged()])
-    monkeypatch.setattr(store, "merged_batches", lambda: next(answers))
-    with pytest.raises(StopIteration):
+    monkeypatch.setattr(store, "_record", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
         store.merge_batch(second, "second")
     monkeypatch.undo()
     assert_same_rows(_rows(store.current()), before)
+    # Another batch must wait, or it would replace what the stopped one had read.
+    with pytest.raises(ConcurrentMergeError, match="second"):
+        ReadingsStore(spark, store.root).merge_batch(first, "third")
     assert store.merge_batch(second, "second")
     assert_same_rows(_rows(store.current()), _rows(current_readings(raw)))
+
+
+def test_versions_rebuild_any_past_state(spark, odd):
+    raw = pm_readings(spark, odd)
+    versions = reading_versions(raw).persist()
+    columns = ["monitor_code", "observed_at", "pm10", "pm25", "delivery_seq"]
+    assert_same_rows(spark_rows(versions.where("valid_to is null").select(*columns)),
+                     spark_rows(current_readings(raw).select(*columns)))
+    loads = sorted(r[0] for r in raw.select("loaded_at").distinct().collect())
+    for moment in (loads[0], loads[len(loads) // 2], loads[-1]):
+        known = current_readings(raw.where(F.col("loaded_at") <= F.lit(moment).cast("timestamp_ntz")))
+        assert_same_rows(spark_rows(readings_at(versions, moment).select(*columns)), spark_rows(known.select(*columns)))

@@ -19,8 +19,10 @@ def test_request_documents_in_either_form(spark, scratch):
         json.dump({"cases": [CASE, CASE]}, file, indent=2)
     with open(os.path.join(scratch, "lines.json"), "w") as file:
         file.write("\n".join(json.dumps({"cases": [CASE]}) for _ in range(3)))
+    with open(os.path.join(scratch, "named.json"), "w") as file:  # another key comes first
+        file.write("\n\n".join(json.dumps({"name": "x", "cases": [CASE]}, indent=n) for n in (None, 1, 2)))
     cases = requests.read_request_documents(spark, scratch).collect()
-    assert len({(c.request_id, c.case_pos) for c in cases}) == len(cases) == 5
+    assert len({(c.request_id, c.case_pos) for c in cases}) == len(cases) == 8
     assert {c.case_id for c in cases} == {"a"}
 
 
@@ -34,7 +36,7 @@ def test_unreadable_request_document_fails(spark, scratch, text, reason):
 
 def test_yearly_report_files_go_by_their_headers(spark, scratch):
     files = {"2020": 'DATE,STATION,TMP\n2020-01-01T00:00:00,A,"+0010,1"\n',
-             "2021": 'STATION,LATITUDE,DATE\nB,41.5,2021-01-01T00:00:00\nB,41.5,2021/01/01 00:00\n'}
+             "2021": 'STATION,LATITUDE,DATE,AA2\nB,41.5,2021-01-01T00:00:00,"06,1"\nB,41.5,2021/01/01 00:00,\n'}
     for year, text in files.items():
         with open(os.path.join(scratch, f"{year}.csv"), "w") as file:
             file.write(text)
@@ -42,6 +44,7 @@ def test_yearly_report_files_go_by_their_headers(spark, scratch):
     accepted, rejected = weather.load_reports(spark, paths)
     got = {r.station: (r.ts, r.latitude, r.tmp) for r in accepted.collect()}
     assert got == {"A": (datetime(2020, 1, 1), None, "+0010,1"), "B": (datetime(2021, 1, 1), 41.5, None)}
+    assert {r.station: r.aa2 for r in accepted.collect()} == {"A": None, "B": "06,1"}
     assert [r.DATE for r in rejected.collect()] == ["2021/01/01 00:00"]
     with pytest.raises(FileNotFoundError):
         weather.load_reports(spark, paths[:1])
