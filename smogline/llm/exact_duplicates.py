@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from smogline.sources.tables import read_table
 
-from .tables import free_name, stored
+from .tables import free_name, stored, with_row_ids
 
 #: Entries that a bucket may hold before it is split.
 BUCKET_ENTRIES = 1_000_000
@@ -84,12 +84,16 @@ def exact_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text
 
 
 def keep_one_of_each_text(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that stay, all columns kept."""
-    groups = exact_duplicate_groups(documents, id_column, text_column)
-    dropped = stored(groups.where(~F.col("kept")).select("doc_id").distinct(), "exact-copies")
-    name = free_name(documents, "exact_copy_id")
-    return documents.join(dropped.withColumnRenamed("doc_id", name),
-                          documents[id_column] == F.col(name), "left_anti")
+    """The documents that stay, all columns kept: of equal texts the one with the largest id.
+
+    Where ids repeat or are missing, the last row of each text stays instead.
+    """
+    rows, row_id = with_row_ids(documents, id_column)
+    groups = exact_duplicate_groups(rows, row_id, text_column)
+    dropped = stored(groups.where(~F.col("kept")).select("doc_id"), "exact-copies")
+    name = free_name(rows, "exact_copy_id")
+    kept = rows.join(dropped.withColumnRenamed("doc_id", name), rows[row_id] == F.col(name), "left_anti")
+    return kept.select(*documents.columns)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

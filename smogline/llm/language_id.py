@@ -8,7 +8,6 @@ a fixed penalty. The text's language is the one with the largest sum.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from smogline.sources.tables import read_table
@@ -34,7 +34,7 @@ UNKNOWN = "und"
 #: Words whose evidence a task keeps at hand; it starts anew when there are more.
 CACHED_WORDS = 200_000
 
-words_of = re.compile(r"[^\W\d_]+").findall
+words_of = regex.compile(r"\p{L}+").findall
 
 
 def grams(word: str, size: int) -> list[str]:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from smogline.sources.tables import read_table
 
 from .components import connected_components
-from .tables import free_name, stored
+from .tables import free_name, stored, with_row_ids
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -219,12 +219,16 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
 
 def keep_one_of_each_group(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents with the smallest id of their near-duplicate group, all columns kept."""
-    groups = near_duplicate_groups(documents, id_column, text_column, shingle_words, max_distance)
-    dropped = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
-    name = free_name(documents, "near_copy_id")
-    return documents.join(dropped.withColumnRenamed("doc_id", name),
-                          documents[id_column] == F.col(name), "left_anti")
+    """The documents with the smallest id of their near-duplicate group, all columns kept.
+
+    Where ids repeat or are missing, the first row of each group stays instead.
+    """
+    rows, row_id = with_row_ids(documents, id_column)
+    groups = near_duplicate_groups(rows, row_id, text_column, shingle_words, max_distance)
+    dropped = stored(groups.where("doc_id <> component_id").select("doc_id"), "near-copies")
+    name = free_name(rows, "near_copy_id")
+    kept = rows.join(dropped.withColumnRenamed("doc_id", name), rows[row_id] == F.col(name), "left_anti")
+    return kept.select(*documents.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from smogline.session import scratch_path
 
@@ -24,3 +24,16 @@ def free_name(frame: DataFrame, stem: str) -> str:
     while stem.lower() in taken:
         stem = f"_{stem}"
     return stem
+
+
+def with_row_ids(documents: DataFrame, id_column: str) -> tuple[DataFrame, str]:
+    """The documents and the name of a column that tells their rows apart.
+
+    This is the id, unless ids repeat or are missing: then the rows are stored
+    with a number each, so that none is taken for another.
+    """
+    repeats = documents.groupBy(id_column).agg(F.count("*").alias("n")).where((F.col("n") > 1) | F.col(id_column).isNull())
+    if repeats.isEmpty():
+        return documents, id_column
+    row = free_name(documents, "row_id")
+    return stored(documents.withColumn(row, F.monotonically_increasing_id()), "numbered-documents"), row

@@ -91,3 +91,10 @@ def test_kept_documents_have_all_columns(documents):
     assert 0 < near.count() <= exact.count()
     for empty in (near_duplicates.keep_one_of_each_group(clash.limit(0)), exact_duplicates.keep_one_of_each_text(clash.limit(0))):
         assert empty.count() == 0
+
+
+def test_repeated_ids_lose_no_text(spark):
+    texts = ["one text only here", "another text, nothing like it", "one text only here", "the third of these texts"]
+    rows = spark.createDataFrame(list(zip([1, 1, 2, None], texts)) + [(1, texts[0])], "doc_id long, text string")
+    for keep in (near_duplicates.keep_one_of_each_group, exact_duplicates.keep_one_of_each_text):
+        assert sorted(r.text for r in keep(rows).collect()) == sorted(set(texts))

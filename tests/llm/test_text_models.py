@@ -80,3 +80,7 @@ def test_quality_with_few_labels_scores_every_row(spark, documents, labels):
     if len(labels) < 3:
         assert all(r.kept for r in rows)
     assert quality.scored_documents(documents.limit(0), known).count() == 0
+
+
+def test_numbers_that_are_no_letters_have_no_words():
+    assert language_id.words_of("½ ² ① Ⅷ 12_3") == [] and language_id.words_of("a½é_ж") == ["a", "é", "ж"]
