@@ -126,8 +126,9 @@ class ClosedHours:
 
     def _counted(self, rows: DataFrame, loads: DataFrame) -> DataFrame:
         """The rows that count, with the time at which their hour closed, if it has."""
-        hours = Window.orderBy(F.unix_seconds(F.col("hour").cast("timestamp")))
-        later = hours.rangeBetween((self.lateness_hours + 1) * 3600, Window.unboundedFollowing)
+        # Latest hour first: a frame that starts at the first row grows with each hour instead of being read anew.
+        hours = Window.orderBy(-F.unix_seconds(F.col("hour").cast("timestamp")))
+        later = hours.rangeBetween(Window.unboundedPreceding, -(self.lateness_hours + 1) * 3600)
         closings = loads.select("hour", F.min("first_load").over(later).alias("closed_at"))
         return rows.withColumn("hour", floor_hour("observed_at")).join(closings, "hour").where(
             "closed_at is null or loaded_at <= closed_at")
