@@ -37,6 +37,8 @@ BATCH_BYTES = 4_000_000
 BATCH_PASSAGES = 200_000
 #: Cells in which the pieces of each anchor are counted.
 CELLS = 2 ** 16
+#: Strings hashed together, few enough for a processor's cache.
+HASHED_AT_ONCE = 2 ** 14
 MIX = np.uint64(0x9E3779B97F4A7C15)
 NO_ID = 2 ** 63 - 1
 
@@ -48,18 +50,22 @@ def _mixed(keys: np.ndarray) -> np.ndarray:
 
 def passage_keys(data: np.ndarray, anchor_bytes: int) -> np.ndarray:
     """For each 50-byte string of ``data``, the smallest hash of the shorter strings inside it."""
-    words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    size = len(data) - anchor_bytes + 1
-    hashes = np.zeros(size, np.uint64)
-    for at in (*range(0, anchor_bytes - 8, 8), anchor_bytes - 8):
-        hashes = _mixed(hashes ^ words[at:at + size])
-    width, span = PASSAGE_BYTES - anchor_bytes + 1, 1
-    while span * 2 <= width:
-        hashes = np.minimum(hashes[:-span], hashes[span:])
-        span *= 2
-    if width > span:
-        hashes = np.minimum(hashes[:span - width], hashes[width - span:])
-    return _mixed(hashes)
+    keys = np.empty(len(data) - PASSAGE_BYTES + 1, np.uint64)
+    for first in range(0, len(keys), HASHED_AT_ONCE):
+        part = data[first:first + HASHED_AT_ONCE + PASSAGE_BYTES - 1]
+        words = np.ndarray(len(part) - 7, "<u8", part, strides=(1,))
+        size = len(part) - anchor_bytes + 1
+        hashes = np.zeros(size, np.uint64)
+        for at in (*range(0, anchor_bytes - 8, 8), anchor_bytes - 8):
+            hashes = _mixed(hashes ^ words[at:at + size])
+        width, span = PASSAGE_BYTES - anchor_bytes + 1, 1
+        while span * 2 <= width:
+            hashes = np.minimum(hashes[:-span], hashes[span:])
+            span *= 2
+        if width > span:
+            hashes = np.minimum(hashes[:span - width], hashes[width - span:])
+        keys[first:first + HASHED_AT_ONCE] = _mixed(hashes)
+    return keys
 
 
 def cut_pieces(texts: list[bytes], crowded: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -178,37 +184,41 @@ def _matched(bucket: pd.DataFrame) -> pd.DataFrame:
              bucket.loc[~bucket["done"], ["pieces", "data"]].itertuples(index=False)]
     if parts:
         ids, texts, inside, passages = (np.concatenate(c) for c in zip(*(p[0] for p in parts)))
-        data = np.frombuffer(b"".join(p[1] for p in parts), np.uint8)
-        del parts
-        ends = np.cumsum(passages.astype(np.int64) + PASSAGE_BYTES - 1)
-        starts = ends - passages - PASSAGE_BYTES + 1
-        # A piece whose anchor no other document has can't match.
-        keys = passage_keys(data, ANCHOR_BYTES)[starts]
-        order = np.lexsort((ids, keys))
-        edge = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
-        last = np.append(edge[1:], len(order)) - 1
-        shared = np.repeat(ids[order][edge] != ids[order][last], last - edge + 1)
-        order = order[shared]
-        order = order[np.argsort(ids[order], kind="stable")]
+        ends = np.cumsum(passages.astype(np.int64) + PASSAGE_BYTES - 1).tolist()
+        text = b"".join(p[1] for p in parts)
+        pieces = np.empty(len(ids), object)
+        pieces[:] = [text[a:b] for a, b in zip([0, *ends], ends)]
+        del parts, text
+        order = np.argsort(ids, kind="stable")
+        ids, texts, inside, passages, pieces = (c[order] for c in (ids, texts, inside, passages, pieces))
+        # A piece that an earlier document holds as a whole is gone as a whole.
+        seen: dict[bytes, int] = {}
+        copied = np.fromiter(map(seen.setdefault, pieces, ids.tolist()), np.int64, len(ids)) < ids
+        spans.append([c[copied] for c in (ids, texts, inside, passages)])
+        ids, texts, inside, passages = (c[~copied] for c in (ids, texts, inside, passages))
+        data = np.frombuffer(b"".join(pieces[~copied]), np.uint8)
+        del pieces, seen
+        counts = passages.astype(np.int64)
+        piece = np.repeat(np.arange(len(counts)), counts)
+        at = np.arange(len(piece)) + piece * (PASSAGE_BYTES - 1)
+        starts = np.cumsum(counts) - counts + np.arange(len(counts)) * (PASSAGE_BYTES - 1)
+        if len(starts):  # nor can a piece match whose anchor no other one has
+            _, group, sizes = np.unique(passage_keys(data, ANCHOR_BYTES)[starts], return_inverse=True, return_counts=True)
+            shared = (sizes[group] > 1)[piece]
+            piece, at = piece[shared], at[shared]
         family, windows = SuffixFamily(), np.lib.stride_tricks.sliding_window_view(data, PASSAGE_BYTES)
-        total = np.cumsum(passages[order].astype(np.int64))
-        at = 0
-        while at < len(order):
-            stop = np.searchsorted(total, (total[at - 1] if at else 0) + BATCH_PASSAGES, "right")
-            last_id = ids[order[min(max(stop, at + 1), len(order)) - 1]]
-            stop = np.searchsorted(ids[order], last_id, "right")  # an id is never cut in two
-            batch = order[at:stop]
-            at = stop
-            counts = passages[batch].astype(np.int64)
-            piece = np.repeat(np.arange(len(batch)), counts)
-            step = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
-            strings = windows[starts[batch][piece] + step].view(f"S{PASSAGE_BYTES}").ravel()
-            hit = np.flatnonzero(family.add(strings, ids[batch][piece]))
+        first, owner = 0, ids[piece]
+        while first < len(at):
+            last = min(first + BATCH_PASSAGES, len(at)) - 1
+            batch = slice(first, np.searchsorted(owner, owner[last], "right"))  # an id is never cut in two
+            first = batch.stop
+            strings = windows[at[batch]].view(f"S{PASSAGE_BYTES}").ravel()
+            hit = np.flatnonzero(family.add(strings, owner[batch])) + batch.start
             if len(hit):
-                edge = np.flatnonzero(np.append(True, (np.diff(hit) != 1) | (np.diff(piece[hit]) != 0)))
-                runs = np.diff(np.append(edge, len(hit)))
-                owner = batch[piece[hit[edge]]]
-                spans.append([ids[owner], texts[owner], inside[owner] + step[hit[edge]], runs])
+                edge = np.flatnonzero(np.append(True, (np.diff(at[hit]) != 1) | (np.diff(piece[hit]) != 0)))
+                found = piece[hit[edge]]
+                spans.append([ids[found], texts[found], inside[found] + at[hit[edge]] - starts[found],
+                              np.diff(np.append(edge, len(hit)))])
     columns = [np.concatenate(c) for c in zip(*spans)] if spans else [np.zeros(0, np.int64)] * 4
     return pd.DataFrame({"id": columns[0], "text_key": columns[1],
                          "span": columns[2].astype(np.int64) << 32 | columns[3].astype(np.int64) + PASSAGE_BYTES - 1})
@@ -265,16 +275,18 @@ def without_repeated_passages(documents: DataFrame, id_column: str = "doc_id", t
     rows without an id come after all others. ``bucket_pieces`` sizes the tasks.
     """
     text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
-    rows = documents.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"),
-                            F.hash(text).alias("text_key"), text.alias("text"))
+    row_id = F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID))
+    # Only where ids repeat must each piece carry a key of its text to find its row again.
+    repeats = documents.groupBy(row_id.alias("id")).count().where("count > 1")
+    text_key = F.lit(0) if repeats.isEmpty() else F.hash(text)
+    rows = documents.select(row_id.alias("id"), text_key.alias("text_key"), text.alias("text"))
     total, crowded = _crowded_cells(rows, bucket_pieces)
     buckets = total // bucket_pieces + 1
     filed = rows.mapInPandas(_filed(buckets, crowded), "bucket long, done boolean, pieces long, data binary")
     spans = filed.groupBy("bucket").applyInPandas(_matched, "id long, text_key int, span long")
     spans = spans.groupBy("id", "text_key").agg(F.collect_list("span").alias("spans"))
     names = {n: free_name(documents, n) for n in ("id", "text_key", "spans", "cut")}
-    keyed = documents.withColumns({names["id"]: F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)),
-                                   names["text_key"]: F.hash(text)})
+    keyed = documents.withColumns({names["id"]: row_id, names["text_key"]: text_key})
     found = spans.select(*(F.col(c).alias(names[c]) for c in spans.columns))
     joined = keyed.join(found, [names["id"], names["text_key"]], "left")
     touched = F.when(F.col(names["spans"]).isNotNull(), text)
