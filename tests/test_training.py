@@ -1,7 +1,12 @@
 """The cleaned weather and training tables: complete rows, one per series and hour."""
 
+import os
+import random
+
 import pytest
 
+from smogline.models import gbt
+from smogline.models.scaling import ColumnScaler
 from smogline.operators.profile import column_completeness
 from smogline.plans import features, models, weather
 
@@ -32,6 +37,40 @@ def test_prepared_sets_cover_the_training_table(spark, small):
     assert 0 < rows["sequence", "train"] < total
 
 
+@pytest.fixture(scope="module")
+def noisy(spark):
+    """Made-up rows whose label follows one feature, with so much noise that boosting soon overfits."""
+    rng = random.Random(5)
+    rows = [([x, rng.random()], 3.0 * (x > 0.5) + rng.gauss(0, 1)) for x in (rng.random() for _ in range(900))]
+    schema = "features array<double>, target double"
+    return spark.createDataFrame(rows[:600], schema).persist(), spark.createDataFrame(rows[600:], schema).persist()
+
+
+def test_boosting_stops_by_itself(noisy):
+    result = gbt.train_boosted(*noisy, max_rounds=500, patience=4, depth=3)
+    assert len(result.curve) == result.kept_rounds + 4 < 100
+    assert result.curve[result.kept_rounds - 1][2] == min(r[2] for r in result.curve)
+    assert result.model.getNumTrees == result.kept_rounds and result.last.getNumTrees == len(result.curve)
+    scored = gbt.predict(result.model, noisy[1])
+    rmse = scored.selectExpr("sqrt(avg(pow(target - prediction, 2)))").first()[0]
+    assert rmse == pytest.approx(result.curve[result.kept_rounds - 1][2])
+
+
+def test_boosting_goes_on_where_it_ended(noisy):
+    whole = gbt.train_boosted(*noisy, max_rounds=7, patience=99, depth=3)
+    part = gbt.train_boosted(*noisy, max_rounds=3, patience=99, depth=3)
+    resumed = gbt.train_boosted(*noisy, max_rounds=7, patience=99, depth=3, earlier=part)
+    assert [pytest.approx(r) for r in whole.curve] == resumed.curve
+
+
+def test_saved_boosted_model_scores_the_same(spark, noisy, scratch):
+    result = gbt.train_boosted(*noisy, max_rounds=3, patience=3, depth=3)
+    path = os.path.join(scratch, "model")
+    gbt.save_model(spark, result.model, ColumnScaler.fit(noisy[0].withColumnRenamed("target", "label"), "standard", 2), path)
+    loaded, _ = gbt.load_model(spark, path)
+    assert gbt.predict(loaded, noisy[1]).collect() == gbt.predict(result.model, noisy[1]).collect()
+
+
 def test_boosting_keeps_one_round_and_scores_repeat(spark, small):
     curve = models.loss_curve(spark, small).collect()
     kept = [r for r in curve if r.kept]
