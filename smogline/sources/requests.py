@@ -81,6 +81,12 @@ def read_request_documents(spark: SparkSession, path: str) -> DataFrame:
         .select("request_id", "case_pos", "c.*")
 
 
+def write_request_documents(cases: DataFrame, path: str) -> None:
+    """Write each case as a request document of its own, one a line, for :func:`read_request_documents`."""
+    case = F.struct("case_id", "stations", "target", "weather")
+    cases.select(F.to_json(F.struct(F.array(case).alias("cases")))).write.text(path)
+
+
 def flatten_history(requests: DataFrame) -> DataFrame:
     """One row per history record of every station of every case."""
     st = requests.select(*CASE_KEY, F.posexplode("stations").alias("station_pos", "s"))
