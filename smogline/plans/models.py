@@ -23,7 +23,7 @@ VALIDATION_SEED = 2025
 KNN_K = 5
 SWEEP_MAX_K = 20
 # Rounds that the jobs train for, so that one ends within minutes: every round is
-# several Spark jobs. Callers with more time pass gbt.MAX_ROUNDS and gbt.PATIENCE.
+# several Spark jobs. For runs that may take thousands there is gbt.train_boosted.
 JOB_ROUNDS = 40
 JOB_PATIENCE = 10
 SEQUENCE_PASSES = 30
@@ -233,7 +233,7 @@ def boosting_parts(mf: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, Colu
 
 def fit_boosted(mf: DataFrame, max_rounds: int = JOB_ROUNDS, patience: int = JOB_PATIENCE):
     fit_rows, val_rows, test_rows, scaler = boosting_parts(mf)
-    result = gbt.train_boosted(fit_rows, val_rows, "target", max_rounds, patience)
+    result = gbt.train_rounds(fit_rows, val_rows, "target", max_rounds, patience)
     return result, scaler, val_rows, test_rows
 
 
@@ -286,7 +286,7 @@ def train_sequence_model(spark: SparkSession, windows: DataFrame, out: str,
                          passes: int = SEQUENCE_PASSES) -> DataFrame:
     """Fit the window regressor; save the kept and the last model; return the pass curve."""
     fit_rows, val_rows = sequence_parts(windows)
-    result = gbt.train_boosted(fit_rows, val_rows, "label", passes, passes,
+    result = gbt.train_rounds(fit_rows, val_rows, "label", passes, passes,
                                depth=SEQUENCE_DEPTH)
     result.model.write().overwrite().save(f"{out}/kept")
     result.last.write().overwrite().save(f"{out}/last")
