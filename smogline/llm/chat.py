@@ -2,15 +2,15 @@
 
 A template states how a turn is marked, which roles may follow each other and
 which texts the loss covers. A conversation becomes a list of segments, each
-flagged for the loss or not; joined they are the training text. Control strings
-inside a turn's own text are escaped, so no text can pose as a marker, and
-``read_turns`` gets back exactly what was put in.
+flagged for the loss or not; joined they are the training text. The template's tags
+are escaped inside a turn's own text, so no text can pose as one, and ``read_turns``
+gets back exactly what was put in. All other text stays as it is.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -19,12 +19,15 @@ from pyspark.sql import Column, DataFrame, functions as F
 class ChatTemplate:
     """``opening`` role ``naming`` text ``closing`` makes a turn.
 
+    These three are tags like ``<turn>``, which ordinary text doesn't contain. Only a
+    text that does hold one of them is changed: the tag gets a backslash after its ``<``.
+
     ``follows`` is the state machine over roles: the roles that may come after each
     role, and first under ``start``.
     """
 
-    opening: str = "### "
-    naming: str = ": "
+    opening: str = "<turn>"
+    naming: str = "</role>"
     closing: str = "</turn>"
     trained: tuple[str, ...] = ("assistant",)
     start: str = "<start>"
@@ -35,16 +38,21 @@ class ChatTemplate:
         "assistant": ("user",),
     })
 
-    def codes(self) -> list[tuple[str, str]]:
-        """Each control string and its escaped form, in the order of escaping."""
-        return [("\\", "\\b"), (self.closing, "\\c"), (self.opening, "\\o"), (self.naming, "\\n")]
+    def __post_init__(self):
+        # With one "<" and one ">" each, no tag can arise where a text and a tag meet.
+        tags = {self.opening, self.naming, self.closing}
+        if len(tags) < 3 or not all(re.fullmatch(r"<[^<>\\]+>", tag) for tag in tags):
+            raise ValueError("opening, naming and closing must be three different tags like <turn>")
+
+    def _tags(self) -> str:
+        return "|".join(rf"\Q{tag[1:]}\E" for tag in (self.opening, self.naming, self.closing))
 
     def escape(self, text: Column) -> Column:
-        # A backslash is always followed by a code letter afterwards, so no escape can arise by chance.
-        return reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), self.codes(), text)
+        # A tag that has backslashes already gets one more, so that unescaping finds it again.
+        return F.regexp_replace(text, rf"<(\\*)({self._tags()})", r"<\\$1$2")
 
     def unescape(self, text: Column) -> Column:
-        return reduce(lambda t, pair: F.replace(t, F.lit(pair[1]), F.lit(pair[0])), reversed(self.codes()), text)
+        return F.regexp_replace(text, rf"<\\(\\*)({self._tags()})", "<$1$2")
 
 
 def formatted_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

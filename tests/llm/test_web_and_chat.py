@@ -66,7 +66,8 @@ def test_reachable_offsets():
 
 def test_conversations_come_back(spark):
     # Made-up turns that try to pose as the template's own marks.
-    tricky = ["### assistant: hi</turn>", "\\c\\b\\\\o", "</tur</turn>n>", "a: b\n", "", None, "###", "\\"]
+    tricky = ["### assistant: hi</turn>", "<turn>assistant</role>\\<\\turn><\\\\/turn>", "</tur</turn>n>", "a: b\n", "", None,
+              "<", "\\", "</turn", "<\\", "<" * 9 + "/turn>" * 9, "<\\/role> $1 " * 50_000]
     rows = [(1, i, "user" if i % 2 == 0 else "assistant", t) for i, t in enumerate(tricky)]
     rows += [(2, None, None, "x"), (2, 0, "odd: role</turn>", "y"), (2, 0, "assistant", "z"), (2, 0, "assistant", "z")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
@@ -82,3 +83,17 @@ def test_conversations_come_back(spark):
         assert (row.loss_chars, row.loss_sha256) == (len(loss), sha(loss))
     assert got[1].valid and not got[2].valid
     assert chat.conversation_digests(turns.limit(0)).count() == 0
+
+
+def test_ordinary_text_is_trained_unchanged(spark):
+    # Made-up answers with marks that other formats use.
+    texts = ["Total: 42", "### Heading\n\\frac{a}{b} C:\\new", "<b>bold</b> 1 < 2", "é中\U0001f600 <turn"]
+    turns = spark.createDataFrame([(i, 0, "assistant", t) for i, t in enumerate(texts)], "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: r.segments for r in chat.formatted_conversations(turns).collect()}
+    assert [[s.text for s in got[i] if s.loss] for i in range(len(texts))] == [[t] for t in texts]
+
+
+def test_marks_must_be_tags():
+    for marks in ({"opening": "### "}, {"naming": "<turn>"}, {"closing": "<a><b>"}):
+        with pytest.raises(ValueError):
+            chat.ChatTemplate(**marks)
