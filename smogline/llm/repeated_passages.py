@@ -33,7 +33,7 @@ ANCHOR_BYTES = 12
 #: Pieces that a bucket is meant to hold; about 70 bytes each, before their passages are sorted.
 BUCKET_PIECES = 200_000
 #: Text that is cut into pieces in one go, and passages that enter the family as one batch.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 8_000_000
 BATCH_PASSAGES = 200_000
 #: Cells in which the pieces of each anchor are counted.
 CELLS = 2 ** 16
@@ -79,11 +79,14 @@ def cut_pieces(texts: list[bytes], crowded: np.ndarray) -> tuple[bytes, np.ndarr
     split = crowded[(keys % np.uint64(CELLS)).astype(np.int64)]
     if split.any():
         keys = np.where(split, passage_keys(data, PASSAGE_BYTES), keys)
-    ends = np.repeat(np.cumsum(lengths), lengths)[:len(keys)]
-    at = np.flatnonzero(np.arange(len(keys)) + PASSAGE_BYTES <= ends)
-    keys, owner = keys[at], np.repeat(np.arange(len(texts)), lengths)[at]
-    first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]))[:len(at)])
-    return joined, owner[first], at[first], np.diff(np.append(first, len(at))), keys[first]
+    # A piece starts where the key changes or a text begins; it ends before the next one, or with its text.
+    ends = np.cumsum(lengths)
+    start = np.union1d(np.flatnonzero(keys[1:] != keys[:-1]) + 1, (ends - lengths)[lengths >= PASSAGE_BYTES])
+    owner = np.searchsorted(ends, start, "right")
+    passages = np.minimum(np.append(start[1:], len(keys)), ends[owner] - PASSAGE_BYTES + 1) - start
+    whole = passages > 0
+    start = start[whole]
+    return joined, owner[whole], start, passages[whole], keys[start]
 
 
 def _by_size(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
