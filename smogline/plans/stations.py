@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.ordered import spread
 from ..operators.places import EARTH_KM, distance_km, has_place, nearest_place, places_near
 from ..sources import tables
 from ..sources.weather import accepted_reports
@@ -45,15 +46,22 @@ def estimate_from_neighbours(grid: DataFrame, monitors: DataFrame, within_km: fl
     pairs = places_near(placed, others, "neighbour", within_km / EARTH_KM).where(
         (F.col("km") <= within_km) & (F.col("monitor_code") != F.col("neighbour")))
     pairs = pairs.select("monitor_code", "neighbour", F.pow(F.greatest("km", F.lit(CLOSEST_KM)), -2).alias("weight"))
-    values = grid.where("pm10 is not null").select(F.col("monitor_code").alias("neighbour"), "hour", "pm10")
-    near = values.join(pairs, "neighbour").groupBy("monitor_code", "hour").agg(
-        F.count("*").alias("neighbours"), (F.sum(F.col("pm10") * F.col("weight")) / F.sum("weight")).alias("mean"),
-        F.min("pm10").alias("low"), F.max("pm10").alias("high"))
+    # Rows of an hour meet in one task, which hands each value to the monitors around it:
+    # a row is shuffled once, however many neighbours it has.
+    around = pairs.groupBy(F.col("neighbour").alias("monitor_code")).agg(
+        F.collect_list(F.struct(F.col("monitor_code").alias("to"), "weight")).alias("around"))
+    own = F.array(F.struct(F.col("monitor_code").alias("to"), F.lit(None).cast("double").alias("weight")))
+    others = F.when(F.col("pm10").isNotNull() & F.col("around").isNotNull(), F.concat(own, "around")).otherwise(own)
+    handed = spread(grid.select("monitor_code", "hour", "pm10"), "hour").join(F.broadcast(around), "monitor_code", "left") \
+        .select("hour", "pm10", F.explode(others).alias("_")).select("hour", "pm10", "_.*")
+    is_own, value = F.col("weight").isNull(), F.when(F.col("weight").isNotNull(), F.col("pm10"))
+    near = handed.groupBy(F.col("to").alias("monitor_code"), "hour").agg(
+        F.count_if(is_own).alias("rows"), F.max(F.when(is_own, F.col("pm10"))).alias("pm10"),
+        F.count("weight").alias("neighbours"), (F.sum(value * F.col("weight")) / F.sum("weight")).alias("mean"),
+        F.min(value).alias("low"), F.max(value).alias("high")).where("rows > 0")
     # Rounding must not carry a mean of equal values beyond them.
     estimate = F.when(F.col("mean").isNotNull(), F.least(F.greatest("mean", "low"), "high"))
-    return grid.join(near, ["monitor_code", "hour"], "left").select(
-        "monitor_code", "hour", "pm10", F.coalesce("neighbours", F.lit(0)).cast("bigint").alias("neighbours"),
-        estimate.alias("estimate"))
+    return near.select("monitor_code", "hour", "pm10", "neighbours", estimate.alias("estimate"))
 
 
 # ---------------------------------------------------------------- jobs on a folder

@@ -54,3 +54,13 @@ def test_own_values_never_change_a_monitors_estimates(spark):
     assert first["a"] == second["a"] == (2, pytest.approx(20.0))
     assert first["far"] == first["unknown"] == (0, None)
     assert second["b"] == (1, 30.0)
+
+
+def test_values_are_shuffled_once_however_many_neighbours_they_have(spark):
+    monitors = spark.createDataFrame([("a", 50.0, 10.0), ("b", 50.0, 10.1), ("c", 50.0, 10.2)],
+                                     "monitor_code string, latitude double, longitude double")
+    grid = monitors.selectExpr("monitor_code", "timestamp_ntz '2022-01-01' + make_dt_interval(0, cast(longitude AS int)) AS hour",
+                               "latitude AS pm10")
+    plan = stations.estimate_from_neighbours(grid, monitors)._jdf.queryExecution().executedPlan().toString()
+    by_hour = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "hour#" in line]
+    assert len(by_hour) == 1
