@@ -51,7 +51,8 @@ class HourlyTable:
             return
         hourly = (hourly_readings(store.stored(months))
                   .withColumn("year", F.year("hour")).withColumn("month", F.month("hour")))
-        (hourly.repartition("year", "month").write
+        # Balanced by size: a month with many monitors is written by several tasks.
+        (hourly.hint("rebalance", "year", "month").write
          .option("partitionOverwriteMode", "dynamic").mode("overwrite")
          .partitionBy("year", "month").parquet(self.path))
 
