@@ -84,3 +84,16 @@ def test_knn_finds_the_nearest_rows_in_order(spark, points, monkeypatch, block_r
     for monitor, hour, x, _ in test:
         ranked = sorted((sum((a - b) ** 2 for a, b in zip(x, t[2])), t[0], t[1]) for t in train)
         assert found[monitor, hour] == [(m, h) for _, m, h in ranked[:k]]
+
+
+def test_knn_compares_few_of_many_rows(monkeypatch):
+    """Random points with few values in some features, as calendar features have."""
+    rng = np.random.default_rng(8)
+    rows, queries = (np.hstack([rng.integers(0, 4, (n, 3)) * 2.0, rng.normal(size=(n, 2))]) for n in (20000, 500))
+    squared, compared = knn._squared, []
+    monkeypatch.setattr(knn, "_squared", lambda a, b: compared.append(len(a) * len(b)) or squared(a, b))
+    q, t, away = knn.nearest_rows(queries, np.full(500, np.inf), rows, 5)
+    exact = np.sqrt(((queries[:, None] - rows) ** 2).sum(axis=2))
+    assert (t.reshape(500, 5) == np.argsort(exact, axis=1, kind="stable")[:, :5]).all()
+    assert q.tolist() == np.repeat(np.arange(500), 5).tolist() and np.allclose(away, exact[q, t])
+    assert sum(compared) < 0.1 * exact.size
