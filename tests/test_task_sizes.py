@@ -6,6 +6,7 @@ import pytest
 
 from smogline.models import splits
 from smogline.operators import ordered, select
+from smogline.plans import readings
 
 START = dt.datetime(2022, 1, 1)
 
@@ -27,6 +28,24 @@ def small_parts(monkeypatch):
         monkeypatch.setattr(module, "PART_ROWS", 100)
 
 
+def test_repair_sends_fences_to_the_hours_and_not_hours_to_the_fences(spark, frame):
+    hourly = frame.selectExpr("monitor_code", "hour", "label pm10", "1L n_readings")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        repaired = readings.repair_series(readings.series_grid(hourly))
+        text = plan(repaired)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin [monitor_code" in text
+    assert repaired.count() == 4000
+
+
+def test_hourly_grids_are_made_by_many_tasks(frame):
+    hourly = frame.selectExpr("monitor_code", "hour", "label pm10", "1L n_readings")
+    assert "REPARTITION_BY_NUM" in plan(readings.series_grid(hourly)).split("Generate explode(sequence(")[1]
+
+
 def test_long_frames_are_split_in_more_parts(frame, small_parts):
     rows = splits.ordered_split(frame)
     assert "hashpartitioning(monitor_code#" in plan(rows) and ", 40), REPARTITION_BY_NUM" in plan(rows)
