@@ -7,6 +7,7 @@ import pytest
 from smogline.models import splits
 from smogline.operators import ordered, select
 from smogline.plans import readings
+from smogline.sources import readings as deliveries
 
 START = dt.datetime(2022, 1, 1)
 
@@ -60,3 +61,13 @@ def test_long_frames_are_numbered_and_windowed_in_more_parts(frame, small_parts)
     windows = splits.sequence_windows(frame.selectExpr("*", "array(label) features"))
     assert ", 40), REPARTITION_BY_NUM" in plan(windows)
     assert windows.count() == 2 * 1990
+
+
+def test_deliveries_are_grouped_once_in_a_merge(spark):
+    # Made-up deliveries: a reading, its copy and its correction.
+    rows = [("a", START, v, None, "b", START, s) for v, s in ((1.0, 1), (1.0, 1), (2.0, 2))]
+    raw = spark.createDataFrame(rows, "monitor_code string, observed_at timestamp_ntz, pm10 double, pm25 double, "
+                                      "batch_id string, loaded_at timestamp_ntz, delivery_seq long")
+    merged = deliveries._merge_states(deliveries._batch_state(raw))
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+    assert [(r.cur.pm10, r.seqs) for r in merged.collect()] == [(2.0, [1, 2])]
