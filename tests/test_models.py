@@ -97,3 +97,22 @@ def test_knn_compares_few_of_many_rows(monkeypatch):
     assert (t.reshape(500, 5) == np.argsort(exact, axis=1, kind="stable")[:, :5]).all()
     assert q.tolist() == np.repeat(np.arange(500), 5).tolist() and np.allclose(away, exact[q, t])
     assert sum(compared) < 0.1 * exact.size
+
+
+def test_knn_ranks_rows_that_single_precision_cannot_tell_apart():
+    """Rows nearer to each other than single precision resolves, and far from the others."""
+    rows = np.full((3000, 2), 900.0)
+    rows[:40] = 1 + np.arange(40)[::-1, None] * 1e-9
+    q, t, away = knn.nearest_rows(np.ones((1, 2)), np.array([np.inf]), rows, 5)
+    assert t.tolist() == [39, 38, 37, 36, 35]
+    assert np.allclose(away, np.arange(5) * 2 ** 0.5 * 1e-9, rtol=1e-3, atol=0)
+
+
+def test_knn_gives_many_blocks_to_many_tasks(spark, points, monkeypatch):
+    monkeypatch.setattr(knn, "BLOCK_ROWS", 4)
+    train, test = (spark.createDataFrame(p, "monitor_code string, hour timestamp_ntz, features array<double>, label double")
+                   for p in points)
+    index = knn.PivotIndex(train, cell_rows=20)
+    visits = index.queries(test, 5).select("*", F.lit(9.0).alias("bound"), F.col("seen").alias("cells"))
+    tasks = index._compare(visits, 5).rdd.getNumPartitions()
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
