@@ -131,7 +131,8 @@ class ClosedHours:
         hours = Window.orderBy(-F.unix_seconds(F.col("hour").cast("timestamp")))
         later = hours.rangeBetween(Window.unboundedPreceding, -(self.lateness_hours + 1) * 3600)
         closings = loads.select("hour", F.min("first_load").over(later).alias("closed_at"))
-        return rows.withColumn("hour", floor_hour("observed_at")).join(closings, "hour").where(
+        # One row an hour: sent to all tasks, so that no reading moves to meet its hour.
+        return rows.withColumn("hour", floor_hour("observed_at")).join(F.broadcast(closings), "hour").where(
             "closed_at is null or loaded_at <= closed_at")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:

@@ -8,6 +8,7 @@ from smogline.models import splits
 from smogline.operators import ordered, select
 from smogline.plans import readings
 from smogline.sources import readings as deliveries
+from smogline.streaming.readings import ClosedHours
 
 START = dt.datetime(2022, 1, 1)
 
@@ -71,3 +72,17 @@ def test_deliveries_are_grouped_once_in_a_merge(spark):
     merged = deliveries._merge_states(deliveries._batch_state(raw))
     assert merged._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
     assert [(r.cur.pm10, r.seqs) for r in merged.collect()] == [(2.0, [1, 2])]
+
+
+def test_closing_times_are_sent_to_the_readings(spark, scratch):
+    # Made-up deliveries of one monitor.
+    rows = spark.createDataFrame([("a", START, 1.0, START)], "monitor_code string, observed_at timestamp_ntz, pm10 double, "
+                                 "loaded_at timestamp_ntz")
+    loads = rows.selectExpr("observed_at hour", "loaded_at first_load", "loaded_at last_load")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        text = plan(ClosedHours(spark, scratch)._counted(rows, loads))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
